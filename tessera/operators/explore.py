@@ -216,9 +216,9 @@ def within_correlation(df: DataFrame, cols: Sequence[str], spec: PanelSpec = PAN
             raw = F.when(both, F.col(f"_raw_{c}"))
             per_entity.append((F.max(raw) > F.min(raw)).alias(f"_v{i}{side}"))
     varies = dm.groupBy(*spec.keys).agg(*per_entity)
-    varying = varies.agg(
+    flags = varies.agg(
         *[F.max(F.coalesce(F.col(f"_v{i}{s}"), F.lit(False))).alias(f"_v{i}{s}") for i in range(len(pairs)) for s in "ab"]
-    )
+    ).first()
     aggs = []
     for i, (a, b) in enumerate(pairs):
         n = F.count(F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.lit(1)))
@@ -228,14 +228,13 @@ def within_correlation(df: DataFrame, cols: Sequence[str], spec: PanelSpec = PAN
             ).alias(f"_s{i}")
         )
     sums = dm.agg(*aggs)
-    both = sums.crossJoin(varying)
     rows = []
     for i, (a, b) in enumerate(pairs):
-        ok = F.col(f"_v{i}a") & F.col(f"_v{i}b")
+        ok = bool(flags[f"_v{i}a"]) and bool(flags[f"_v{i}b"])
         s = F.col(f"_s{i}")
-        corr = F.when(ok, _pearson(s["sxy"], s["sxx"], s["syy"], s["n"]))
+        corr = _pearson(s["sxy"], s["sxx"], s["syy"], s["n"]) if ok else F.lit(None).cast("double")
         rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr"), s["n"].cast("bigint").alias("n")))
-    half = both.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    half = sums.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
     return _mirror(half)
 
 

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.codes import normalize_code
 
@@ -77,7 +78,7 @@ def map_codes(df: DataFrame, col: str, lookup: DataFrame, out: str = "region", d
 
     Unknown codes become null, or are dropped with ``drop_unknown``.
     """
-    small = bounded_broadcast(lookup.select(F.col("code").alias("_code"), F.col("region").alias(out)))
+    small = lookup.select(F.col("code").alias("_code"), F.col("region").alias(out))
     joined = df.join(small, F.col(col) == F.col("_code"), "inner" if drop_unknown else "left")
     return joined.drop("_code")
 
@@ -125,9 +126,10 @@ def merge_panel(
     """Left-joins entity-period feeds and period-only feeds onto the base.
 
     Absent (None) feeds are skipped.  Each feed must hold one row per join key,
-    so the base keeps one row per key.  Period-only feeds (a few hundred rows)
-    are broadcast after a size check; entity feeds join on the same keys the
-    base is grouped by, so the base side is not shuffled again.
+    so the base keeps one row per key.  Period-only feeds hold one row per
+    period of a bounded calendar range, so they are broadcast; entity feeds
+    join on the same keys the base is grouped by, so the base side is not
+    shuffled again.
     """
     out = base
     for feed in keyed:
@@ -135,5 +137,18 @@ def merge_panel(
             out = out.join(feed, [*keys, period], "left")
     for feed in by_period:
         if feed is not None:
-            out = out.join(bounded_broadcast(feed), [period], "left")
+            out = out.join(F.broadcast(feed), [period], "left")
     return out
+
+
+def ordered_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank") -> DataFrame:
+    """Adds a 1-based position in the given total order, computed without a single-partition window.
+
+    The frame is range-partitioned and sorted by Spark, then numbered with
+    ``zipWithIndex``, which counts each sorted partition first and offsets
+    the next ones; every task holds only its own range.
+    """
+    ordered = df.orderBy(*order_by)
+    schema = T.StructType([*ordered.schema.fields, T.StructField(out, T.IntegerType())])
+    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
+    return df.sparkSession.createDataFrame(indexed, schema)

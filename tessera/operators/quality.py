@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.maths import safe_div
+from tessera.workspace import cut_lineage
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], release_col: str | None = None) -> DataFrame:
@@ -28,21 +29,20 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], release_col: str | None =
 def coverage_check(df: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
     """Per entity: distinct periods, first and last, calendar span, gaps and evenness.
 
-    ``even`` compares every entity's period count with the global minimum and
-    maximum, which are two numbers broadcast back (no global window).
+    ``even`` compares the global minimum and maximum period count, two numbers
+    read back from one aggregate (no global window).
     """
     per = df.groupBy(*keys).agg(
         F.count_distinct(period).alias("n_months"),
         F.min(period).alias("first_month"),
         F.max(period).alias("last_month"),
     )
-    bounds = per.agg(F.min("n_months").alias("_lo"), F.max("n_months").alias("_hi"))
+    bounds = per.agg(F.min("n_months").alias("lo"), F.max("n_months").alias("hi")).first()
     span = (F.months_between(F.trunc("last_month", "month"), F.trunc("first_month", "month")).cast("int") + 1)
     return (
-        per.crossJoin(F.broadcast(bounds))
-        .withColumn("span_months", span)
+        per.withColumn("span_months", span)
         .withColumn("gaps", (F.col("span_months") - F.col("n_months")).cast("int"))
-        .withColumn("even", F.col("_lo") == F.col("_hi"))
+        .withColumn("even", F.lit(bounds["lo"] == bounds["hi"]))
         .select(*keys, "n_months", "first_month", "last_month", "span_months", "gaps", "even")
     )
 
@@ -141,7 +141,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, acc
 
 
 def order_statistics(
-    values: DataFrame, groups: Sequence[str], value: str, ranks: DataFrame, grid: int = 2000, accuracy: int = 100_000
+    values: DataFrame, groups: Sequence[str], value: str, ranks: DataFrame, grid: int = 1000, accuracy: int = 50_000
 ) -> DataFrame:
     """Exact order statistics per group without holding a whole group in one task.
 
@@ -155,6 +155,7 @@ def order_statistics(
     ``(groups..., rank, value)``.
     """
     g = list(groups)
+    values = cut_lineage(values.select(*g, value))
     sizes = values.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
     points = [i / grid for i in range(grid + 1)]
     sketch = values.groupBy(*g).agg(F.percentile_approx(value, points, accuracy).alias("_grid"))

@@ -1,8 +1,9 @@
 """Daily and intraday feeds rolled up to the monthly panel grain, and the merge.
 
-Plan shape: every roll-up is scan -> filter -> broadcast lookup join -> partial
-aggregate -> final aggregate.  The code lookup (one row per region) is
-broadcast after a size check; the hot region of the policy feed is combined
+Plan shape: every roll-up is scan -> filter -> lookup join -> partial
+aggregate -> final aggregate.  The code lookup (one row per region) carries
+no broadcast hint: Spark broadcasts it while it is under the broadcast
+threshold and switches to a shuffle join beyond it.  The hot region of the policy feed is combined
 map-side by the partial aggregate, so it never lands in one task as raw rows.
 The merge joins the monthly tables on ``(region, month)``, the key the base is
 already grouped by.
@@ -65,9 +66,9 @@ def case_rates_monthly(cases: DataFrame, area_codes: DataFrame) -> DataFrame:
     nulls lowest), so re-sent revisions replace earlier counts and identical
     repeats count once.
     """
-    scope = prepare.bounded_broadcast(
-        area_codes.where("in_scope").select(F.col("code3").alias("code"), F.col("code2").alias("region"))
-    )
+    # No broadcast hint: Spark broadcasts the lookup while its size is under the
+    # broadcast threshold and shuffles both sides beyond it.
+    scope = area_codes.where("in_scope").select(F.col("code3").alias("code"), F.col("code2").alias("region"))
     rows = (
         cases.select(
             normalize_code("iso_code").alias("code"),
@@ -112,7 +113,7 @@ def policy_rows(policy: DataFrame, area_codes: DataFrame) -> DataFrame:
     is present); undated rows and unknown codes are dropped.
     """
     resolved = resolve_column(policy, POLICY_INDEX_NAMES, "_index")
-    lookup = prepare.bounded_broadcast(prepare.code_lookup(area_codes).where("in_scope").select("code", "region"))
+    lookup = prepare.code_lookup(area_codes).where("in_scope").select("code", "region")
     return (
         resolved.select(
             normalize_code("CountryCode").alias("code"),
@@ -276,7 +277,7 @@ def invalid_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     base = read_feed(spark, data_dir, "base_panel", ["region"])
     allowed = read_feed(spark, data_dir, "area_codes").where("in_scope").select(F.col("code2").alias("region"))
     counted = base.groupBy(normalize_code("region").alias("region")).agg(F.count(F.lit(1)).alias("n_rows"))
-    return counted.join(prepare.bounded_broadcast(allowed.distinct()), "region", "left_anti")
+    return counted.join(allowed.distinct(), "region", "left_anti")
 
 
 def policy_jurisdiction_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tessera.operators.quality import missing_summary
 from tessera.plans import feeds
 from tessera.sources.sinks import write_table
 from tessera.spec import PANEL
-from tessera.workspace import data_key, table_path
+from tessera.workspace import cut_lineage, data_key, table_path
 
 # Calendar roles of the panel.
 BASE_YEAR = 2019
@@ -62,7 +62,8 @@ def _out(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def filled_panel(merged: DataFrame) -> DataFrame:
     """Steps 1 to 5 of cleaning: interpolation, onset fill, global-median fill, positive repair."""
-    step1 = impute.interpolate_linear(merged, ["gdp", "turnover_index", "nights_spent"], PANEL)
+    # Materialised once: the median below and every later step read it.
+    step1 = cut_lineage(impute.interpolate_linear(merged, ["gdp", "turnover_index", "nights_spent"], PANEL))
     step2 = impute.fill_from_onset(step1, ["covid_cases", "policy_stringency"], EVENT_YEAR, PANEL)
     median = impute.global_median(step1, "turnover_index")
     step4 = step2.withColumn("turnover_index", F.coalesce("turnover_index", F.lit(median).cast("double")))

@@ -63,11 +63,15 @@ def data_key(data_dir: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used before plans that would otherwise recompute a long lineage (iterative
-    fitting, read-then-overwrite merges).  Survives executor loss because the
-    checkpoint lives in shared storage.
+    Used before plans that read the same intermediate several times (model
+    fitting and scoring, quantile passes).  One pass computes and writes the
+    data; the read-back plan starts from stored files, so a lost executor
+    re-reads them instead of recomputing the lineage, and later selections
+    prune columns at the scan.  Each call writes a new, never reused folder.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
