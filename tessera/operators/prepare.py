@@ -152,3 +152,17 @@ def ordered_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank") -
     schema = T.StructType([*ordered.schema.fields, T.StructField(out, T.IntegerType())])
     indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
     return df.sparkSession.createDataFrame(indexed, schema)
+
+
+def spread_by(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Hash-partitions ``df`` by ``cols`` into a fixed number of partitions for CPU-heavy grouped work.
+
+    Adaptive execution merges small shuffle partitions by their byte size,
+    which suits SQL but can put every group of a model-fitting job into one
+    task.  An explicit partition count (at least twice the default
+    parallelism, or the shuffle partition setting if larger) keeps the groups
+    spread; a following ``groupBy`` on the same columns adds no shuffle.
+    """
+    spark = df.sparkSession
+    n = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *cols) if cols else df.repartition(n)
