@@ -276,10 +276,10 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) ->
         .select(*keys, "_r.*")
         .where(F.col("xa").isNotNull() & F.col("xb").isNotNull())
     )
-    ra = average_ranks(long.select("pair", F.col("xa").alias("v")), ["pair"], "v").withColumnRenamed("rank", "ra")
-    rb = average_ranks(long.select("pair", F.col("xb").alias("v")), ["pair"], "v").withColumnRenamed("rank", "rb")
-    ranked = long.join(ra, (long["pair"] == ra["pair"]) & (long["xa"] == ra["v"])).select(long["pair"], long["xb"], "ra")
-    ranked = ranked.join(rb, (ranked["pair"] == rb["pair"]) & (ranked["xb"] == rb["v"])).select(ranked["pair"], "ra", "rb")
+    ra = average_ranks(long.select("pair", "xa"), ["pair"], "xa").withColumnRenamed("rank", "ra")
+    rb = average_ranks(long.select("pair", "xb"), ["pair"], "xb").withColumnRenamed("rank", "rb")
+    ranked = long.join(ra, ["pair", "xa"]).select("pair", "xb", "ra")
+    ranked = ranked.join(rb, ["pair", "xb"]).select("pair", "ra", "rb")
     stats = ranked.groupBy("pair").agg(
         F.regr_sxy("rb", "ra").alias("sxy"),
         F.regr_sxx("rb", "ra").alias("sxx"),

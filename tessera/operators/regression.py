@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.stats import t_quantile, t_two_sided_p
+from tessera.workspace import ship_package
 
 COEF_SCHEMA = T.StructType(
     [
@@ -250,6 +251,7 @@ def fixed_effects_table(df: DataFrame, y: str, xs: Sequence[str], entity: str, p
             yield effects(batch)
 
     others = per_entity.where(F.col(entity) != F.lit(first_key)).select(entity, "n", *[f"m_{i}" for i in range(k + 1)])
+    ship_package(others.sparkSession)
     effect_rows = others.mapInPandas(run, COEF_SCHEMA)
     head_df = df.sparkSession.createDataFrame(head_rows, COEF_SCHEMA)
     return head_df.unionByName(effect_rows)

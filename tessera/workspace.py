@@ -8,6 +8,8 @@ to the session's warehouse folder and register a checkpoint folder there.
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,3 +77,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED_KEY = "tessera.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``tessera`` package importable in the session's Python workers.
+
+    Operators that run Python on executors (``applyInPandas``, ``mapInPandas``)
+    unpickle functions that refer to ``tessera`` modules.  When the package is
+    installed on every node or passed with ``--py-files`` this is a no-op in
+    effect; otherwise a zip of the package is added to the session once, and
+    Spark hands it to every executor.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tessera-package-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "tessera"), "zip", root_dir=os.path.dirname(package_dir), base_dir="tessera"
+    )
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")
