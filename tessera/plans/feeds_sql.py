@@ -30,7 +30,7 @@ cases_kept AS (
 ),
 cases_latest AS (
   SELECT k.*, a.code2 AS region,
-         row_number() OVER (PARTITION BY k.code, k.day ORDER BY k.loaded_at DESC, k.new_cases DESC NULLS LAST) AS rn
+         row_number() OVER (PARTITION BY k.code, k.day ORDER BY k.loaded_at DESC, k.new_cases DESC NULLS LAST, k.population DESC) AS rn
   FROM cases_kept k JOIN area_codes a ON a.code3 = k.code AND a.in_scope
   WHERE k.day IS NOT NULL AND k.population IS NOT NULL
 ),
