@@ -40,7 +40,10 @@ def _file_stream(spark: SparkSession, path: str, schema, max_files: int | None)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    # As a glob pattern the path may name a single landed file as well as a
+    # folder of delivered files (a plain file path is refused as a stream base).
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _case_reports(batch: DataFrame, area_codes: DataFrame) -> DataFrame:

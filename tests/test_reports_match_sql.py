@@ -13,6 +13,7 @@ import pytest
 
 from oracle import compare
 from tessera.plans import feeds, feeds_sql, panel, reports, reports_sql
+from tessera.streaming import feeds as streams
 
 CASES = [
     (feeds.case_feed_monthly, feeds_sql.CASE_FEED_MONTHLY),
@@ -47,6 +48,8 @@ CASES = [
     (panel.demean_measures, reports_sql.DEMEANED_MEASURES),
     (panel.log_transform, reports_sql.LOG_TRANSFORM),
     (panel.calendar_features, reports_sql.CALENDAR_FEATURES),
+    (streams.stream_case_rates, feeds_sql.CASE_FEED_MONTHLY),
+    (streams.stream_policy_means, feeds_sql.POLICY_FEED_MONTHLY),
 ]
 
 
