@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.maths import safe_div
 from tessera.spec import PANEL, PanelSpec
+from tessera.workspace import cut_lineage
 
 
 # ---------------------------------------------------------------- top entities and cross-sections
@@ -271,9 +272,10 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) ->
         F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("xa"), F.col(b).cast("double").alias("xb"))
         for i, (a, b) in enumerate(pairs)
     ]
-    long = (
-        df.select(*keys, F.explode(F.array(*rows)).alias("_r"))
-        .select(*keys, "_r.*")
+    # Both rank passes and the join read the pair rows: store them once.
+    long = cut_lineage(
+        df.select(F.explode(F.array(*rows)).alias("_r"))
+        .select("_r.*")
         .where(F.col("xa").isNotNull() & F.col("xb").isNotNull())
     )
     ra = average_ranks(long.select("pair", "xa"), ["pair"], "xa").withColumnRenamed("rank", "ra")
