@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.texts import bounded_slices, joined_bytes, map_texts, mix64, read_documents
+from tessera.llm.texts import RangeHasher, bounded_slices, byte_codes, joined_bytes, map_texts, mix64, read_documents, word_bounds
 from tessera.workspace import cut_lineage, ship_package
 
 BANDS, ROWS = 20, 4
@@ -31,17 +31,14 @@ HOPELESS = 16.0
 _draw = np.random.default_rng(20240229)
 _MULTIPLIERS = _draw.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _draw.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
-_BYTE_CODES = _draw.integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE_CODES[65:91] = _BYTE_CODES[97:123]  # A-Z count as a-z
+_BYTE_CODES = byte_codes(20240301)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-_STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _FOLD = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
-    """The sorted 64-bit hashes of each text's distinct shingles of ``words`` words.
+def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted 64-bit hashes of each text's distinct shingles of ``words`` words, end to end, and the sets' bounds.
 
     Words are runs of bytes other than ASCII white space, with A-Z lower-cased.
     A text with fewer words has its whole sequence as one shingle; a text
@@ -49,22 +46,10 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     """
     raw, offsets = joined_bytes(column)
     if not len(raw):
-        return [np.zeros(0, np.uint64)] * (len(offsets) - 1)
-    inside = ~_IS_SPACE[raw]
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    last = inside.copy()
-    last[:-1] &= ~inside[1:]
-    edges = offsets[(offsets > 0) & (offsets < len(raw))]
-    first[edges] = inside[edges]
-    last[edges - 1] = inside[edges - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last)
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts, ends = word_bounds(~_IS_SPACE[raw], offsets)
+    codes = RangeHasher(raw, _BYTE_CODES)(starts, ends + 1)
     with np.errstate(over="ignore"):
-        powers = np.cumprod(np.full(len(raw), _STEP))
-        sums = np.cumsum(_BYTE_CODES[raw] * powers)
-        inverse = np.cumprod(np.full(len(raw), _STEP_INVERSE))
-        before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-        codes = mix64((sums[ends] - before) * inverse[starts])
         of_doc = np.searchsorted(starts, offsets)
         counts = np.diff(of_doc)
         stop = np.repeat(of_doc[1:], counts)
@@ -77,7 +62,11 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
             hashes = hashes * _FOLD + np.where(at + k < stop[at], padded[at + k], np.uint64(0))
         hashes = mix64(hashes)
     bounds = np.searchsorted(at, of_doc)
-    return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        hashes[a:b].sort()
+    fresh = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
+    fresh[bounds[bounds < len(hashes)]] = True
+    return hashes[fresh], np.append(0, np.cumsum(fresh))[bounds]
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
@@ -92,10 +81,11 @@ def registers(hashes: np.ndarray) -> np.ndarray:
 
 
 def _band_keys(levels: np.ndarray) -> np.ndarray:
+    """One key for each band of each sketch (a row of ``levels``)."""
     with np.errstate(over="ignore"):
-        keys = np.arange(1, BANDS + 1, dtype=np.uint64) * _STEP
-        for column in levels.reshape(BANDS, ROWS).T.astype(np.uint64):
-            keys = mix64(keys * _FOLD + column)
+        keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64) * _FOLD, (len(levels), BANDS))
+        for k in range(ROWS):
+            keys = mix64(keys * _FOLD + levels[:, k::ROWS])
     return keys.view(np.int64)
 
 
@@ -122,16 +112,25 @@ def similarity_evidence(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b
 
 
 def _sketch(batch: pa.RecordBatch, words: int) -> dict:
-    sets = shingle_sets(batch.column("text"), words)
-    levels = [registers(s) if len(s) else None for s in sets]
-    with np.errstate(over="ignore"):
-        marks = [s.sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(mix64(s)).tobytes() if len(s) else None for s in sets]
+    hashes, bounds = shingle_sets(batch.column("text"), words)
+    sizes = np.diff(bounds)
+    full = np.flatnonzero(sizes)
+    levels = np.array([registers(hashes[bounds[k] : bounds[k + 1]]) for k in full], np.uint16).reshape(len(full), BANDS * ROWS)
+    marks = np.zeros((len(full), 2), np.uint64)
+    if len(full):
+        marks[:, 0] = np.add.reduceat(hashes, bounds[full])
+        marks[:, 1] = np.bitwise_xor.reduceat(mix64(hashes), bounds[full])
+    row = np.full(len(sizes), -1)
+    row[full] = np.arange(len(full))
+    at = pa.array(row, mask=row < 0)
+    fixed = lambda x: pa.array([r.tobytes() for r in x], pa.binary()).take(at)
+    bands = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * BANDS), pa.array(_band_keys(levels).ravel()))
     return {
         "doc_id": batch.column("doc_id"),
-        "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-        "set_mark": pa.array(marks, pa.binary()),
-        "bands": pa.array([None if x is None else _band_keys(x) for x in levels], pa.list_(pa.int64())),
-        "levels": pa.array([None if x is None else x.tobytes() for x in levels], pa.binary()),
+        "n_shingles": pa.array(sizes, pa.int64()),
+        "set_mark": fixed(marks),
+        "bands": bands.take(at),
+        "levels": fixed(levels),
     }
 
 
@@ -148,7 +147,8 @@ def _confirm(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
     group, head = None, None
     for batch in bounded_slices(batches, "text"):
         found_a, found_b = [], []
-        sets = shingle_sets(batch.column("text"), words)
+        hashes, bounds = shingle_sets(batch.column("text"), words)
+        sets = [hashes[x:y] for x, y in zip(bounds[:-1], bounds[1:])]
         for a, salt, b, own in zip(*(batch.column(c).to_pylist() for c in ("a", "salt", "b")), sets):
             if (a, salt) != group:
                 group, head = (a, salt), own

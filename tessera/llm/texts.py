@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.workspace import ship_package
 
 #: Text bytes that a task handles at once; bounds its memory whatever the batch size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def read_documents(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -73,3 +75,75 @@ def mix64(x: np.ndarray) -> np.ndarray:
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         return x ^ (x >> np.uint64(32))
+
+
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+
+
+def word_bounds(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte of each run of marked bytes; runs end where a text ends."""
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    edges = offsets[(offsets > 0) & (offsets < len(inside))]
+    first[edges] = inside[edges]
+    last[edges - 1] = inside[edges - 1]
+    return np.flatnonzero(first), np.flatnonzero(last)
+
+
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.cumprod(np.full(size, _STEP)), np.cumprod(np.full(size, _STEP_INVERSE))
+
+
+class RangeHasher:
+    """64-bit hashes of any byte range of a buffer, from one pass of prefix sums.
+
+    ``codes`` gives each byte value a random 64-bit code; bytes that share a
+    code, such as upper and lower case, hash alike.
+    """
+
+    def __init__(self, raw: np.ndarray, codes: np.ndarray) -> None:
+        with np.errstate(over="ignore"):
+            powers, self._inverse = _powers(1 << int(len(raw)).bit_length())
+            self._sums = np.zeros(len(raw) + 1, np.uint64)
+            np.cumsum(codes[raw] * powers[: len(raw)], out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the ranges from ``starts`` up to, not including, ``ends``."""
+        with np.errstate(over="ignore"):
+            return mix64((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+
+
+def byte_codes(seed: int, fold_case: bool = True) -> np.ndarray:
+    codes = np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64)
+    if fold_case:
+        codes[65:91] = codes[97:123]
+    return codes
+
+
+def remainder(column: str, divisor: int) -> F.Column:
+    """``crc32`` of an id written as text, modulo ``divisor``: a stable way to split rows into folds."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int = 20_000) -> tuple[pa.Array, list]:
+    """Texts and labels to fit a classifier on: at most ``per_label`` rows of each label.
+
+    ``labels`` has ``doc_id`` and ``label``.  Rows are drawn by a hash of
+    ``doc_id``; texts over ``max_chars`` are not drawn, so what reaches the
+    driver is bounded by the two parameters and the number of labels.
+    """
+    fit = docs.where((F.length("text") > 0) & (F.length("text") <= max_chars)).select("doc_id", "text")
+    ids = fit.select("doc_id").join(labels.where("label is not null"), "doc_id")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    drawn = None
+    for row in ids.select("label").distinct().collect():
+        part = ids.where(F.col("label") == row.label).orderBy(*order).limit(per_label)
+        drawn = part if drawn is None else drawn.union(part)
+    if drawn is None:
+        return pa.array([], pa.string()), []
+    # The drawn ids are bounded by per_label, so they may be sent to every task.
+    rows = fit.join(F.broadcast(drawn), "doc_id").dropDuplicates(["text"]).orderBy(*order).toArrow()
+    return rows.column("text").combine_chunks(), rows.column("label").to_pylist()
