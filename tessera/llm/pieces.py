@@ -84,18 +84,21 @@ class PieceCoder:
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self._bytes = [0] * 256
-        self._decoded: list[bytes] = []
+        decoded: list[bytes] = []
         self.scores: dict[str, tuple[int, float]] = {}
         for k in range(len(model)):
             piece = model.id_to_piece(k)
             if model.is_byte(k):
                 self._bytes[int(piece[1:-1], 16)] = k
-                self._decoded.append(bytes([int(piece[1:-1], 16)]))
+                decoded.append(bytes([int(piece[1:-1], 16)]))
             elif model.is_control(k) or model.is_unknown(k) or model.is_unused(k):
-                self._decoded.append(b"")
+                decoded.append(b"")
             else:
                 self.scores[piece] = (k, model.get_score(k))
-                self._decoded.append(piece.replace(_SPACE, " ").encode())
+                decoded.append(piece.replace(_SPACE, " ").encode())
+        self._letters = np.frombuffer(b"".join(decoded), np.uint8)
+        self._widths = np.array([len(d) for d in decoded])
+        self._starts = np.cumsum(self._widths) - self._widths
         self._automaton = PieceAutomaton(self.scores)
         #: Score of a character that is written as bytes, for each byte.
         self.byte_score = min(score for _, score in self.scores.values()) - 10
@@ -118,7 +121,7 @@ class PieceCoder:
     def _segment_block(self, words: list[str]) -> list[bytes]:
         """Segment words that are sorted by length, one position of all of them at a time."""
         sizes, width, tree = np.array([len(w) for w in words]), len(words[-1]), self._automaton
-        padded = "".join(w.replace(_SPACE, _LITERAL).replace(" ", _SPACE).ljust(width, "\0") for w in words)
+        padded = "".join([w.ljust(width, "\0") for w in words]).replace(_SPACE, _LITERAL).replace(" ", _SPACE)
         letters = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64).reshape(len(words), width)
         n_bytes = 1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF)
         best = np.zeros((len(words), width + 1))
@@ -168,7 +171,10 @@ class PieceCoder:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded."""
-        return b"".join(map(self._decoded.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+        widths = self._widths[ids]
+        ends = np.cumsum(widths)
+        at = np.repeat(self._starts[ids] - ends + widths, widths) + np.arange(ends[-1] if len(ids) else 0)
+        return self._letters[at].tobytes().decode(errors="replace")[1:]
 
 
 def _encode(batch: pa.RecordBatch, coder: PieceCoder) -> dict:
