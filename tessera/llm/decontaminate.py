@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import map_texts, read_documents, strings
+from tessera.llm.texts import filter_texts, map_texts, read_documents, strings
 
 #: Edits allowed, as a share of an item's length.
 ERROR_SHARE = 0.08
@@ -112,6 +112,25 @@ def _search(batch: pa.RecordBatch, items: list[tuple[int, str]]) -> dict:
     }
 
 
+def _blocks(benchmark: DataFrame) -> list[list[tuple[int, str]]]:
+    """The benchmark's items in lower case, in blocks of bounded size; at least one block."""
+    rows = benchmark.where("item_id is not null").select("item_id", F.trim("text").alias("text")).where(F.length("text") >= LEAST_CHARS)
+    items = sorted({(r.item_id, r.text.lower()) for r in rows.toLocalIterator()})
+    return [items[k : k + BLOCK_ITEMS] for k in range(0, len(items), BLOCK_ITEMS)] or [[]]
+
+
+def _quotes_nothing(texts: pa.Array, items: list[tuple[int, str]]) -> list[bool]:
+    search = PieceSearch(items)
+    return [not search(text.lower()) for text in strings(texts)]
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose text quotes no benchmark item; null and empty texts stay."""
+    for block in _blocks(benchmark):
+        docs = filter_texts(docs, partial(_quotes_nothing, items=block))
+    return docs
+
+
 def benchmark_quotations(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items quoted in each whole text, give or take 8% of their letters.
 
@@ -123,9 +142,7 @@ def benchmark_quotations(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     not searched for.  Rows are searched one by one, so repeated and null ids
     need no care; equal items are reported under each of their ids.
     """
-    rows = benchmark.where("item_id is not null").select("item_id", F.lower(F.trim("text")).alias("text"))
-    items = sorted({(r.item_id, r.text.lower()) for r in rows.where(F.length("text") >= LEAST_CHARS).toLocalIterator()})
-    blocks = [items[k : k + BLOCK_ITEMS] for k in range(0, len(items), BLOCK_ITEMS)] or [[]]
+    blocks = _blocks(benchmark)
     schema = "doc_id long, item_ids array<long>, edits array<int>"
     found = None
     for block in blocks:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.texts import read_documents
-from tessera.workspace import ship_package
+from tessera.workspace import cut_lineage, ship_package
 
 _SLOTS = 4
 _MAX_KICKS = 200
@@ -150,6 +150,26 @@ def exact_duplicates(docs: DataFrame, salts: int = 1024) -> DataFrame:
     )
 
 
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """One row, with all its columns, for each distinct text: the one with the largest ``doc_id``.
+
+    Null counts as empty.  Where rows repeat both text and ``doc_id``, or a
+    text has no ``doc_id`` at all, any one of them stays.
+    """
+    groups = cut_lineage(exact_duplicates(docs))
+    gone = groups.where("not kept").select(F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("doc_id").isNull().alias("_no_id"), F.col("text_sha256").alias("_text"))
+    twice = groups.where("kept").groupBy(F.col("text_sha256").alias("_text")).count().where("count > 1").select("_text")
+    marked = docs.select(
+        "*",
+        F.coalesce("doc_id", F.lit(0)).alias("_id"),
+        F.col("doc_id").isNull().alias("_no_id"),
+        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("_text"),
+    ).join(gone.distinct(), ["_id", "_no_id", "_text"], "left_anti")
+    if not twice.isEmpty():
+        marked = marked.join(twice, "_text", "left_anti").unionByName(marked.join(twice, "_text", "left_semi").dropDuplicates(["_text"]))
+    return marked.select(*docs.columns)
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact duplicate groups of the ``documents`` table."""
     return exact_duplicates(read_documents(spark, data_dir))

@@ -245,6 +245,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
+def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document, with all its columns, of each near-duplicate group: the one with the smallest ``doc_id``.
+
+    Rows that share a ``doc_id`` count as one document and go or stay
+    together; those without one stay.
+    """
+    gone = near_duplicates(docs.select("doc_id", "text"), words, percent).where("not kept").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table, on shingles of four words."""
     return near_duplicates(read_documents(spark, data_dir), words=4)

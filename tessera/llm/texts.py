@@ -55,6 +55,17 @@ def map_texts(
     return docs.select(*columns).mapInArrow(run, schema)
 
 
+def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], list[bool]]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` passes ``keep``."""
+    ship_package(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in bounded_slices(batches, "text"):
+            yield piece.filter(pa.array(keep(piece.column("text")), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def strings(column: pa.Array) -> list[str]:
     """Python strings of an Arrow column, with nulls as empty texts."""
     return pc.fill_null(column, "").to_pylist()

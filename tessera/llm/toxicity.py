@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import RangeHasher, byte_codes, joined_bytes, labelled_sample, map_texts, read_documents, remainder, word_bounds
+from tessera.llm.texts import RangeHasher, byte_codes, filter_texts, joined_bytes, labelled_sample, map_texts, read_documents, remainder, word_bounds
 
 STEMS = (4, 5, 6)
 #: Weight of the Dirichlet prior, in texts.
@@ -145,13 +145,17 @@ def fit_toxicity(texts: pa.Array, toxic: list[int]) -> ToxicityModel:
     return model
 
 
+def _chances(segments: list, words: np.ndarray, model: ToxicityModel) -> np.ndarray:
+    x = np.log1p([_evidence(own, n, model.scale) for own, n in zip(segments, words)])
+    return 1 / (1 + np.exp(-np.clip(model.weight * x + model.bias, -30, 30)))
+
+
 def _score(batch: pa.RecordBatch, model: ToxicityModel) -> dict:
     segments, words = _passages(batch.column("text"), model)
-    x = np.log1p([_evidence(own, n, model.scale) for own, n in zip(segments, words)])
     passages = [[{"first_word": a, "last_word": b, "log_odds": s} for a, b, s in own if model.scale * s > np.log(n + 1.0)] for own, n in zip(segments, words)]
     return {
         "doc_id": batch.column("doc_id"),
-        "score": 1 / (1 + np.exp(-np.clip(model.weight * x + model.bias, -30, 30))),
+        "score": _chances(segments, words, model),
         "passages": pa.array(passages, pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("log_odds", pa.float64())]))),
     }
 
@@ -172,6 +176,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows, with all their columns, whose text is more likely clean than toxic; null and empty texts stay."""
+    return filter_texts(docs, partial(_clean, model=model))
+
+
+def _clean(texts: pa.Array, model: ToxicityModel) -> list[bool]:
+    return (_chances(*_passages(texts, model), model) < 0.5).tolist()
+
+
 def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame, per_label: int = 3000) -> ToxicityModel:
     """Fit on at most ``per_label`` texts per label of the ``labels`` table, leaving out every fifth id."""
     labels = read_documents(spark, data_dir, "labels").where(remainder("doc_id", 5) != 0)
