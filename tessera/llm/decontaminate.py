@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tessera.llm.texts import filter_texts, map_texts, read_documents, strings
 
 #: Edits allowed, as a share of an item's length.
-ERROR_SHARE = 0.08
+ERROR_SHARE = 0.1
 #: Items shorter than this say too little to count as a quotation.
 LEAST_CHARS = 20
 #: Items searched for in one pass; more take further passes, so memory stays bounded.
@@ -132,7 +132,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def benchmark_quotations(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Benchmark items quoted in each whole text, give or take 8% of their letters.
+    """Benchmark items quoted in each whole text, give or take a tenth of their letters.
 
     ``benchmark`` has ``item_id`` and ``text`` and is searched for block by
     block.  Returns one row per document: ``doc_id``, ``item_ids`` and

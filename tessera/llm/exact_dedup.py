@@ -119,7 +119,7 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def exact_duplicates(docs: DataFrame, salts: int = 1024) -> DataFrame:
+def exact_duplicates(docs: DataFrame, salts: int = 128) -> DataFrame:
     """Group documents of identical text; the largest ``doc_id`` of a group stays.
 
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``,
