@@ -190,11 +190,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_texts(docs, ["doc_id", "text"], partial(_identify, model=model), "doc_id long, language string, score double, rejected boolean")
 
 
-def document_languages(spark: SparkSession, data_dir: str, per_language: int = 600) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str, per_language: int = 200) -> DataFrame:
     """Languages of the ``documents`` table, learned from at most ``per_language`` labelled texts each."""
     docs = read_documents(spark, data_dir)
     labels = docs.where(remainder("doc_id", 4) != 2).select("doc_id", F.col("lang").alias("label"))
-    texts, languages = labelled_sample(docs, labels, per_language)
+    texts, languages = labelled_sample(docs, labels, per_language, max_chars=5000)
     return identify_languages(docs, fit_languages(texts.to_pylist(), languages)).select(
         "doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected"
     )

@@ -28,6 +28,9 @@ BASE = 1.01
 #: Candidates whose best estimate is this many times (in nats) likelier than the threshold are dropped.
 HOPELESS = 16.0
 
+#: Members of a bucket that are compared in one go; larger buckets are cut into blocks of this size.
+BLOCK_MEMBERS = 4000
+
 _draw = np.random.default_rng(20240229)
 _MULTIPLIERS = _draw.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _draw.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
@@ -178,6 +181,53 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, perce
     )
 
 
+def group_links(sets: list[np.ndarray], components: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Similar sets of different components, by position: one pair for each set and component it reaches.
+
+    An index from shingle to sets counts what a set shares with all others at
+    once.  Members of the largest component only answer.
+    """
+    sizes = np.array(list(map(len, sets)))
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, code = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(code, kind="stable")
+    holders, ends = owner[order], np.cumsum(np.bincount(code))
+    starts, bounds = ends - np.bincount(code), np.cumsum(sizes)
+    names, counts = np.unique(components, return_counts=True)
+    found = []
+    for k in np.flatnonzero(components != names[counts.argmax()]).tolist():
+        own = code[bounds[k] - sizes[k] : bounds[k]]
+        width = ends[own] - starts[own]
+        at = np.repeat(starts[own] - np.cumsum(width) + width, width) + np.arange(width.sum())
+        common = np.bincount(holders[at], minlength=len(sets))
+        near = np.flatnonzero((100 * common >= percent * (sizes + sizes[k] - common)) & (components != components[k]))
+        found += [(k, int(near[j])) for j in np.unique(components[near], return_index=True)[1]]
+    return found
+
+
+def _compare_members(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between the components of each bucket; buckets arrive whole, one after another."""
+    group, ids, components, sets = None, [], [], []
+
+    def links() -> pa.RecordBatch:
+        pairs = group_links(sets, np.array(components), percent) if len(set(components)) > 1 else []
+        return pa.RecordBatch.from_pydict({"a": pa.array([ids[x] for x, _ in pairs], pa.int64()), "b": pa.array([ids[y] for _, y in pairs], pa.int64())})
+
+    for batch in bounded_slices(batches, "text"):
+        hashes, bounds = shingle_sets(batch.column("text"), words)
+        rows = zip(*(batch.column(c).to_pylist() for c in ("bucket", "part", "id", "component")), bounds[:-1], bounds[1:])
+        for bucket, part, own, component, start, end in rows:
+            if (bucket, part) != group:
+                if ids:
+                    yield links()
+                group, ids, components, sets = (bucket, part), [], [], []
+            ids.append(own)
+            components.append(component)
+            sets.append(hashes[start:end].copy())
+    if ids:
+        yield links()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union or more.
 
@@ -190,8 +240,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Texts of equal sets are merged first, so thousands of copies are one
     candidate.  Every bucket of agreeing sketches then compares its members
-    with one drawn from them rather than with each other; what that leaves in
-    separate components is compared pair by pair, so no link is lost to it.
+    with one drawn from them rather than with each other.  Where that leaves
+    several components, an index over the bucket's shingles finds the links
+    between them, so none is lost and no list of pairs is written.
     """
     ship_package(docs.sparkSession)
     sketches = cut_lineage(
@@ -213,23 +264,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .agg(F.min_by("id", F.xxhash64("id", "bucket")).alias("hub"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    shared = cut_lineage(members.join(hubs.select("bucket", "hub"), "bucket"))
+    shared = cut_lineage(members.join(hubs, "bucket"))
     ordered = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
     tried = shared.where("id != hub").select(*ordered("id", "hub")).distinct()
     links = _links(tried, sets, docs, words, percent)
     labels = connected_components(links)
-    labelled = shared.join(labels, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = cut_lineage(labelled.join(split.select("bucket"), "bucket"))
-    other = apart.select("bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    rest = (
-        apart.join(other, "bucket")
-        .where("component < other_component")
-        .select(*ordered("id", "other"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
+    # Every member has met its bucket's hub; what is left are pairs of other members in different components.
+    others = shared.where("id != hub").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = others.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    blocks = F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    apart = others.join(split.select("bucket"), "bucket").select(
+        "bucket", "id", "component",
+        F.explode(F.transform(F.sequence(F.lit(0), blocks - 1), lambda x: F.least(x, own) * blocks + F.greatest(x, own))).alias("part"),
+    )
+    more = cut_lineage(
+        apart.join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
+        .select("bucket", "part", "id", "component", "text")
+        .repartition("bucket", "part")
+        .sortWithinPartitions("bucket", "part")
+        .mapInArrow(partial(_compare_members, words=words, percent=percent), "a long, b long")
     )
-    more = _links(rest, sets, docs, words, percent)
     if not more.isEmpty():
         labels = connected_components(links.union(more))
     of_set = sets.select("set_mark", "id").join(labels, "id", "left").select("set_mark", F.coalesce("component", "id").alias("component_id"))

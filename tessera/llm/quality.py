@@ -125,7 +125,7 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     return map_texts(docs, ["doc_id", "text"], partial(run, network=network), "doc_id long, score double")
 
 
-def document_quality(spark: SparkSession, data_dir: str, per_label: int = 3000) -> DataFrame:
+def document_quality(spark: SparkSession, data_dir: str, per_label: int = 2000) -> DataFrame:
     """Quality of the ``documents`` table, learned from at most ``per_label`` texts per label, leaving out every third id."""
     docs = read_documents(spark, data_dir)
     labels = read_documents(spark, data_dir, "labels").where(remainder("doc_id", 3) != 1)

@@ -139,7 +139,7 @@ def remainder(column: str, divisor: int) -> F.Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int = 20_000) -> tuple[pa.Array, list]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int = 10_000) -> tuple[pa.Array, list]:
     """Texts and labels to fit a classifier on: at most ``per_label`` rows of each label.
 
     ``labels`` has ``doc_id`` and ``label``.  Rows are drawn by a hash of

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import RangeHasher, byte_codes, filter_texts, joined_bytes, labelled_sample, map_texts, read_documents, remainder, word_bounds
+from tessera.llm.texts import RangeHasher, bounded_slices, byte_codes, filter_texts, joined_bytes, labelled_sample, map_texts, read_documents, remainder, word_bounds
 
 STEMS = (4, 5, 6)
 #: Weight of the Dirichlet prior, in texts.
@@ -108,17 +108,20 @@ def fit_toxicity(texts: pa.Array, toxic: list[int]) -> ToxicityModel:
     y = np.asarray(toxic, bool)
     if not len(y):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 1.0, 1.0, -4.0)
-    forms, _, of_doc = _tokens(texts)
-    seen, keep = set(), np.zeros(len(y), bool)  # near copies mostly share their least word pair and count once
-    for k, (a, b) in enumerate(zip(of_doc[:-1], of_doc[1:])):
-        pairs = forms[a : b - 1, 0] ^ (forms[a + 1 : b, 0] >> np.uint64(1))
-        mark = int(pairs.min()) if len(pairs) else -k - 1
-        keep[k] = mark not in seen
-        seen.add(mark)
-    per_class = []
-    for label in (True, False):
-        own = [np.unique(forms[a:b]) for a, b, use in zip(of_doc[:-1], of_doc[1:], keep & (y == label)) if use]
-        per_class.append((len(own), *np.unique(np.concatenate([*own, np.zeros(0, np.uint64)]), return_counts=True)))
+    seen: set[int] = set()
+    held: dict[bool, list[np.ndarray]] = {True: [], False: []}
+    pieces = list(bounded_slices([pa.RecordBatch.from_arrays([texts, pa.array(y)], ["text", "toxic"])], "text"))
+    for piece in pieces:
+        forms, _, of_doc = _tokens(piece.column("text"))
+        for a, b, label in zip(of_doc[:-1], of_doc[1:], piece.column("toxic").to_pylist()):
+            pairs = forms[a : b - 1, 0] ^ (forms[a + 1 : b, 0] >> np.uint64(1))
+            mark = int(pairs.min()) if len(pairs) else -len(seen) - 1
+            if mark not in seen:  # near copies mostly share their least word pair and count once
+                held[label].append(np.unique(forms[a:b]))
+            seen.add(mark)
+    per_class = [
+        (len(held[label]), *np.unique(np.concatenate([*held[label], np.zeros(0, np.uint64)]), return_counts=True)) for label in (True, False)
+    ]
     (n_toxic, tokens, in_toxic), (n_clean, others, other_counts) = per_class
     at = np.clip(np.searchsorted(others, tokens), 0, max(len(others) - 1, 0))
     in_clean = np.where(others[at] == tokens, other_counts[at], 0) if len(others) else np.zeros(len(tokens))
@@ -127,7 +130,8 @@ def fit_toxicity(texts: pa.Array, toxic: list[int]) -> ToxicityModel:
     bound = odds(in_toxic, n_toxic) - odds(in_clean, n_clean) - CONFIDENCE * np.sqrt(1 / (in_toxic + prior) + 1 / (in_clean + prior))
     good = bound > LEAST_ODDS
     model = ToxicityModel(tokens[good], bound[good], 1.0, 1.0, 0.0)
-    segments, words = _passages(texts, model)
+    parts = [_passages(piece.column("text"), model) for piece in pieces]
+    segments, words = [own for found, _ in parts for own in found], np.concatenate([n for _, n in parts])
     clean_scores = [s for own, bad in zip(segments, y) if not bad for *_, s in own]
     # Chance segments have exponential tails; with one pseudo-segment, their mean excess gives the scale.
     rate = (len(clean_scores) + 1) / max(1, words[~y].sum())
@@ -185,7 +189,7 @@ def _clean(texts: pa.Array, model: ToxicityModel) -> list[bool]:
     return (_chances(*_passages(texts, model), model) < 0.5).tolist()
 
 
-def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame, per_label: int = 3000) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame, per_label: int = 2000) -> ToxicityModel:
     """Fit on at most ``per_label`` texts per label of the ``labels`` table, leaving out every fifth id."""
     labels = read_documents(spark, data_dir, "labels").where(remainder("doc_id", 5) != 0)
     return fit_toxicity(*labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), per_label))
