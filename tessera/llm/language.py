@@ -48,7 +48,7 @@ def _hashes(letters: np.ndarray) -> list[np.ndarray]:
         own = mix64(letters + np.uint64(1))
         found, weight = [np.zeros(len(letters), np.uint64)], np.uint64(1)
         for n in range(ORDER):
-            moved = np.concatenate([np.zeros(n, np.uint64), own[: len(own) - n]])
+            moved = np.concatenate([np.zeros(n, np.uint64), own])[: len(own)]
             found.append(found[-1] + moved * weight)
             weight *= _FOLD
         return found
@@ -97,12 +97,14 @@ class LanguageModel:
 def fit_languages(texts: list[str], languages: list[str]) -> LanguageModel:
     """Learn one interpolated Kneser-Ney model per language, and the calibration of their scores."""
     names = sorted(set(languages))
+    if not names:
+        return LanguageModel([], [], [], [], [], 0.0)
     letters, offsets = _letters(texts)
     hashed = _hashes(letters)
     inside = np.ones(len(letters), bool)
     for k in range(ORDER - 1):
         inside[offsets[:-1] + k] = False
-    speaker = np.repeat([names.index(x) for x in languages], np.diff(offsets)) if names else np.zeros(0, int)
+    speaker = np.repeat([names.index(x) for x in languages], np.diff(offsets))
     grams, counts, parents = [], [], []
     for n in range(1, ORDER + 1):
         before = np.concatenate([np.zeros(1, np.uint64), hashed[n - 1][:-1]])
@@ -118,7 +120,7 @@ def fit_languages(texts: list[str], languages: list[str]) -> LanguageModel:
         grams.append(SortedHashes(keys))
         counts.append(table.reshape(-1, len(names)).astype(float))
         parents.append((before[at], hashed[n - 1][at]))
-    unseen = 1.0 / (len(grams[0]) + 1) if names else 1.0
+    unseen = 1.0 / (len(grams[0]) + 1)
     chances: list[np.ndarray] = []
     contexts: list[SortedHashes] = []
     backoffs: list[np.ndarray] = []
@@ -134,13 +136,12 @@ def fit_languages(texts: list[str], languages: list[str]) -> LanguageModel:
         backoffs.append(left_over)
     logs = lambda tables: [np.vstack([np.log(t), np.zeros(len(names))]).astype(np.float32) for t in tables]  # the last row is for absent keys
     model = LanguageModel(names, grams, logs(chances), contexts, logs(backoffs), float(np.log(unseen)))
-    if len(texts):
-        entropies = cross_entropies(texts, model)
-        best = entropies.min(axis=1)
-        model.bound = float(np.quantile(best, ACCEPTED) * 1.25)
-        gaps = np.sort(entropies, axis=1)
-        # A gap as small as one in a hundred learned texts has is worth a probability of about 0.9.
-        model.sharpness = float(2.2 / max(0.01, np.quantile(gaps[:, 1] - gaps[:, 0], 0.01))) if len(names) > 1 else 1.0
+    entropies = cross_entropies(texts, model)
+    best = entropies.min(axis=1)
+    model.bound = float(np.quantile(best, ACCEPTED) * 1.25)
+    gaps = np.sort(entropies, axis=1)
+    # A gap as small as one in a hundred learned texts has is worth a probability of about 0.9.
+    model.sharpness = float(2.2 / max(0.01, np.quantile(gaps[:, 1] - gaps[:, 0], 0.01))) if len(names) > 1 else 1.0
     return model
 
 
