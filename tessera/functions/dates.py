@@ -23,9 +23,9 @@ def compact_date_text(col: Column | str) -> Column:
 
 
 def parse_compact_date(col: Column | str) -> Column:
-    """Integer ``YYYYMMDD`` to DATE; invalid calendar days and wrong lengths are null."""
+    """Integer ``YYYYMMDD`` to DATE; invalid calendar days and values of under eight digits are null."""
     text = compact_date_text(col)
-    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    return F.when(text.rlike(r"^[1-9][0-9]{7}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def month_start(col: Column | str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.codes import normalize_code
+from tessera.functions.maths import safe_div
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
@@ -86,8 +87,8 @@ def map_codes(df: DataFrame, col: str, lookup: DataFrame, out: str = "region", d
 def resample_rate(
     df: DataFrame, keys: Sequence[str], count: str, base: str, per: float = 100_000.0, out: str = "rate"
 ) -> DataFrame:
-    """Sums daily ``count / base * per`` by ``keys``; a group of only null counts gives 0."""
-    rate = F.col(count) / F.col(base) * F.lit(per)
+    """Sums daily ``count / base * per`` by ``keys``; null counts and zero bases add nothing."""
+    rate = safe_div(count, base) * F.lit(per)
     return df.groupBy(*keys).agg(F.coalesce(F.sum(rate), F.lit(0.0)).alias(out))
 
 

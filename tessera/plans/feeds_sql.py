@@ -20,7 +20,7 @@ def _compact_text(col: str) -> str:
 
 def _compact(col: str) -> str:
     text = _compact_text(col)
-    return f"CASE WHEN regexp_matches({text}, '^[0-9]{{8}}$') THEN try_strptime({text}, '%Y%m%d')::DATE END"
+    return f"CASE WHEN regexp_matches({text}, '^[1-9][0-9]{{7}}$') THEN try_strptime({text}, '%Y%m%d')::DATE END"
 
 
 CASE_RATES_CTE = f"""

@@ -44,12 +44,12 @@ def add_columns(
 ) -> DataFrame:
     """Replaces (or adds) whole prediction columns from a run; keys absent from the run get null.
 
-    The key set comes from the current version, or from ``keys`` for a new
-    table.  Applying the same run again gives the same table.
+    The table holds the keys of its current version and those of ``keys``, so
+    later months and new entities join it.  Applying the same run again gives the same table.
     """
     table = current(spark, root)
-    if table is None:
-        table = keys.select(*key_cols)
+    known = keys.select(*key_cols).distinct()
+    table = known if table is None else table.join(known, list(key_cols), "full")
     for c in cols:
         if c not in table.columns:
             table = table.withColumn(c, F.lit(None).cast(run.schema[c].dataType))

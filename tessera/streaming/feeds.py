@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.codes import normalize_code
 from tessera.functions.dates import month_start, parse_iso_date
+from tessera.functions.maths import safe_div
 from tessera.operators import prepare
 from tessera.plans.feeds import policy_rows
 from tessera.sources.feeds import FEED_SCHEMAS, feed_path, read_feed
@@ -72,7 +73,7 @@ def _latest_reports(rows: DataFrame) -> DataFrame:
 
 
 def _monthly_rates(latest: DataFrame) -> DataFrame:
-    rate = F.col("new_cases") / F.col("population") * F.lit(100000.0)
+    rate = safe_div("new_cases", "population") * F.lit(100000.0)
     return latest.groupBy(*MONTHLY_KEYS).agg(F.coalesce(F.sum(rate), F.lit(0.0)).alias("cases_per_100k"))
 
 

@@ -7,6 +7,7 @@ to the session's warehouse folder and register a checkpoint folder there.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import shutil
 import tempfile
@@ -59,9 +60,10 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 
 
 def data_key(data_dir: str) -> str:
-    """A short folder name that separates outputs of different input folders."""
-    base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    return "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in base)
+    """A short folder name that separates outputs of different input folders, whatever their last part."""
+    path = os.path.normpath(data_dir)
+    base = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(path)) or "data"
+    return f"{base}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
