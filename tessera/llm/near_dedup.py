@@ -274,9 +274,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     split = others.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     blocks = F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    apart = others.join(split.select("bucket"), "bucket").select(
-        "bucket", "id", "component",
-        F.explode(F.transform(F.sequence(F.lit(0), blocks - 1), lambda x: F.least(x, own) * blocks + F.greatest(x, own))).alias("part"),
+    # Stored before it meets the texts: Spark then knows its size and need not shuffle all texts for a few members.
+    apart = cut_lineage(
+        others.join(split.select("bucket"), "bucket").select(
+            "bucket", "id", "component",
+            F.explode(F.transform(F.sequence(F.lit(0), blocks - 1), lambda x: F.least(x, own) * blocks + F.greatest(x, own))).alias("part"),
+        )
     )
     more = cut_lineage(
         apart.join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
