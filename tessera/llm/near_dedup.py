@@ -163,17 +163,16 @@ def _confirm(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
         yield pa.RecordBatch.from_pydict({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
 
 
-def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The candidate pairs (a < b) whose full sets are similar enough."""
+def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The candidate pairs (a < b) whose full sets are similar enough; ``texts`` has ``id`` and ``text``."""
     side = lambda x: sets.select(F.col("id").alias(x), F.col("levels").alias(f"levels_{x}"), F.col("n_shingles").alias(f"size_{x}"))
     hopeful = cut_lineage(
         pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(partial(_hopeful, least=percent / 100), "a long, b long")
     )
     salted = hopeful.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(64)).cast("int"))
     needed = salted.union(salted.select("a", F.col("a").alias("b"), "salt").distinct())
-    texts = docs.select(F.col("doc_id").alias("b"), "text")
     return cut_lineage(
-        needed.join(texts, "b")
+        needed.join(texts.withColumnRenamed("id", "b"), "b")
         .select("a", "salt", "b", "text")
         .repartition("a", "salt")
         .sortWithinPartitions("a", "salt", "b")
@@ -267,14 +266,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared = cut_lineage(members.join(hubs, "bucket"))
     ordered = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
     tried = shared.where("id != hub").select(*ordered("id", "hub")).distinct()
-    links = _links(tried, sets, docs, words, percent)
+    # Most documents share no bucket; the texts of those that do are picked out once and serve both comparisons.
+    candidates = cut_lineage(shared.select("id").distinct())
+    texts = cut_lineage(docs.select(F.col("doc_id").alias("id"), "text").join(candidates, "id", "left_semi"))
+    links = _links(tried, sets, texts, words, percent)
     labels = connected_components(links)
     # Every member has met its bucket's hub; what is left are pairs of other members in different components.
     others = shared.where("id != hub").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = others.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     blocks = F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    # Stored before it meets the texts: Spark then knows its size and need not shuffle all texts for a few members.
+    # Stored before it meets the texts: Spark then knows its size and need not shuffle them all for a few members.
     apart = cut_lineage(
         others.join(split.select("bucket"), "bucket").select(
             "bucket", "id", "component",
@@ -282,7 +284,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         )
     )
     more = cut_lineage(
-        apart.join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
+        apart.join(texts, "id")
         .select("bucket", "part", "id", "component", "text")
         .repartition("bucket", "part")
         .sortWithinPartitions("bucket", "part")
