@@ -18,17 +18,6 @@ from tessera.functions.codes import normalize_code
 from tessera.functions.maths import safe_div
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Marks ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    Beyond the bound the plain DataFrame is returned and Spark picks a
-    shuffle join.  The check reads at most ``max_rows + 1`` rows.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def normalize_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Upper-cases and strips entity code columns in place."""
     return df.withColumns({c: normalize_code(c) for c in cols})

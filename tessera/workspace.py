@@ -32,12 +32,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
 def output_root(spark: SparkSession) -> str:
     """Folder for written tables and reports.
 
