@@ -1,14 +1,18 @@
-"""SentencePiece encoding and decoding with the highest-scoring segmentation.
-
-An Aho-Corasick automaton over the vocabulary reports every piece that ends at
-each position; following its output links, one pass relaxes the best score of
-each position and so finds the Viterbi segmentation.  Distinct words take the
-pass side by side.  Characters outside the
-vocabulary become byte pieces, which makes decoding exact for every text.
+"""SentencePiece encoding and decoding, with the segmentation that the vocabulary was trained for.
+
+The scores of a BPE vocabulary are merge ranks: neighbouring symbols are joined
+in that order, as in training.  The scores of a unigram vocabulary are
+log-probabilities, whose sum is to be highest: an Aho-Corasick automaton over
+the vocabulary reports every piece that ends at each position; following its
+output links, one pass relaxes the best score of each position and so finds
+the Viterbi segmentation.  Either way distinct words are segmented side by
+side.  Characters outside the vocabulary become byte pieces, which makes
+decoding exact for every text.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
 from functools import partial
@@ -26,6 +30,15 @@ _LITERAL = "\ud800"
 _REMEMBERED = 300_000
 #: Characters of words that are segmented side by side.
 _BLOCK = 1 << 18
+#: Longer stretches are joined with a heap, as looking for the best pair anew each time takes the square of their length.
+_LONG = 200
+#: Rank of a pair that is never joined.
+_NEVER = np.iinfo(np.int32).max
+
+
+def _spaced(text: str) -> str:
+    """Write spaces as vocabularies do."""
+    return text.replace(_SPACE, _LITERAL).replace(" ", _SPACE)
 
 
 class PieceAutomaton:
@@ -76,11 +89,114 @@ class PieceAutomaton:
         return reached
 
 
+class PieceMerger:
+    """Joins neighbouring symbols in the order of a BPE vocabulary: the best-ranked pair first, the leftmost of equals."""
+
+    def __init__(self, pieces: dict[str, tuple[int, float]]) -> None:
+        symbols = {name: k for k, name in enumerate(sorted({*pieces, *"".join(pieces)}), 1)}  # 0 is any other character
+        ranks = {score: k for k, score in enumerate(sorted({score for _, score in pieces.values()}, reverse=True))}
+        joins = {
+            symbols[piece[:k]] << 32 | symbols[piece[k:]]: (ranks[score], symbols[piece])
+            for piece, (_, score) in pieces.items()
+            for k in range(1, len(piece))
+            if piece[:k] in symbols and piece[k:] in symbols
+        }
+        self._pairs = np.array([*sorted(joins), np.iinfo(np.int64).max])
+        self._ranks, self._joined = np.array([*(joins[k] for k in sorted(joins)), (_NEVER, 0)], np.int32).T.copy()
+        self._letters, self._symbols = np.array(sorted((ord(s), k) for s, k in symbols.items() if len(s) == 1), np.int64).T.copy()
+        #: Characters that stand side by side in a piece; no join ever crosses a place between others.
+        self._inner = np.array(sorted({ord(a) << 32 | ord(b) for piece in pieces for a, b in zip(piece, piece[1:])} | {-1}))
+        #: Id of each symbol, -1 for characters that are no piece of their own.
+        self._ids = np.array([-1, *(pieces.get(s, (-1,))[0] for s in symbols)], np.int32)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of each pair and the symbol it becomes."""
+        keys = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self._pairs, keys)
+        at[self._pairs[at] != keys] = -1
+        return self._ranks[at], self._joined[at]
+
+    def __call__(self, letters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Segment words that are laid end to end.
+
+        Returns the ids of all words, with characters that are no piece as
+        negative numbers, and the offsets of the words in them.
+        """
+        at = np.minimum(np.searchsorted(self._letters, letters), len(self._letters) - 1)
+        symbols = np.where(self._letters[at] == letters, self._symbols[at], 0)
+        pairs = letters[:-1] << 32 | letters[1:]
+        apart = np.append(True, self._inner[np.minimum(np.searchsorted(self._inner, pairs), len(self._inner) - 1)] != pairs)
+        apart[offsets[:-1]] = True
+        starts = np.flatnonzero(apart)
+        sizes = np.diff(np.append(starts, len(letters)))
+        for k in np.flatnonzero(sizes > _LONG):
+            symbols[starts[k] : starts[k] + sizes[k]] = self._join_long(symbols[starts[k] : starts[k] + sizes[k]].tolist())
+        order = np.argsort(sizes, kind="stable")
+        order = order[(sizes[order] > 1) & (sizes[order] <= _LONG)]
+        while len(order):
+            width = sizes[order[-1]]
+            first = max(len(order) - _BLOCK // width, np.searchsorted(sizes[order], width * 3 // 4))
+            self._join_short(symbols, starts[order[first:]], sizes[order[first:]])
+            order = order[:first]
+        left = symbols >= 0
+        ids = self._ids[symbols[left]].astype(np.int64)
+        return np.where(ids < 0, -letters[left] - 1, ids), np.append(0, np.cumsum(left))[offsets]
+
+    def _join_short(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        """Join the symbols of stretches in place, one pair of each stretch at a time; each join leaves a -1."""
+        places = np.arange(sizes.max() + 2)
+        inside = (places > 0) & (places <= sizes[:, None])
+        source = (starts[:, None] + places - 1)[inside]
+        own = np.zeros(inside.shape, np.int32)
+        own[inside] = symbols[source]
+        before, after = np.tile(places - 1, (len(own), 1)), np.tile(places + 1, (len(own), 1))
+        rank, joined = np.full(own.shape, _NEVER, np.int32), np.zeros(own.shape, np.int32)
+        rank[:, :-1], joined[:, :-1] = self._rank(own[:, :-1], own[:, 1:])
+        rows = np.arange(len(own))
+        while len(rows):
+            at = rank[rows].argmin(axis=1)
+            going = rank[rows, at] < _NEVER
+            rows, at = rows[going], at[going]
+            gone = after[rows, at]
+            behind, ahead = after[rows, gone], before[rows, at]
+            own[rows, at], own[rows, gone], rank[rows, gone] = joined[rows, at], -1, _NEVER
+            after[rows, at], before[rows, behind] = behind, at
+            rank[rows, at], joined[rows, at] = self._rank(own[rows, at], own[rows, behind])
+            rank[rows, ahead], joined[rows, ahead] = self._rank(own[rows, ahead], own[rows, at])
+        symbols[source] = own[inside]
+
+    def _join_long(self, own: list[int]) -> list[int]:
+        """The same for one stretch, in time that hardly grows faster than its length."""
+        size = len(own)
+        own.append(0)
+        before, after = list(range(-1, size)), list(range(1, size + 2))
+        ranks, joined = (a.tolist() for a in self._rank(np.array(own[:-1]), np.array(own[1:])))
+        heap = [(rank, k, own[k], own[k + 1], into) for k, (rank, into) in enumerate(zip(ranks, joined)) if rank < _NEVER]
+        heapq.heapify(heap)
+        known: dict[tuple[int, int], tuple[int, int]] = {}
+        while heap:
+            _, at, left, right, into = heapq.heappop(heap)
+            gone = after[at]
+            if own[at] != left or own[gone] != right:
+                continue
+            behind = after[gone]
+            own[at], own[gone], after[at], before[behind] = into, -1, behind, at
+            for a, b in ((before[at], at), (at, behind)):
+                if a >= 0:
+                    pair = own[a], own[b]
+                    if pair not in known:
+                        known[pair] = tuple(int(x[0]) for x in self._rank(np.array([pair[0]]), np.array([pair[1]])))
+                    if known[pair][0] < _NEVER:
+                        heapq.heappush(heap, (known[pair][0], a, *pair, known[pair][1]))
+        return own[:size]
+
+
 class PieceCoder:
     """Encodes and decodes texts with the pieces and scores of one vocabulary file."""
 
     def __init__(self, model_file: str) -> None:
         import sentencepiece
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self._bytes = [0] * 256
@@ -99,7 +215,9 @@ class PieceCoder:
         self._letters = np.frombuffer(b"".join(decoded), np.uint8)
         self._widths = np.array([len(d) for d in decoded])
         self._starts = np.cumsum(self._widths) - self._widths
-        self._automaton = PieceAutomaton(self.scores)
+        merged = ModelProto.FromString(model.serialized_model_proto()).trainer_spec.model_type == TrainerSpec.BPE
+        self._merger = PieceMerger(self.scores) if merged else None
+        self._automaton = None if merged else PieceAutomaton(self.scores)
         #: Score of a character that is written as bytes, for each byte.
         self.byte_score = min(score for _, score in self.scores.values()) - 10
         # Where no piece crosses the start of a word or a line end, words can be segmented on their own.
@@ -108,7 +226,9 @@ class PieceCoder:
         self._known: dict[str, bytes] = {}
 
     def segment(self, words: list[str]) -> list[bytes]:
-        """The ids of each word's highest-scoring segmentation, as 32-bit integers end to end."""
+        """The ids of each word, as 32-bit integers end to end."""
+        if self._merger:
+            return self._merge(words)
         found: list[bytes] = [b""] * len(words)
         order = sorted(range(len(words)), key=lambda k: len(words[k]))
         while order:
@@ -118,10 +238,19 @@ class PieceCoder:
                 found[k] = ids
         return found
 
+    def _merge(self, words: list[str]) -> list[bytes]:
+        if not words:
+            return []
+        letters = np.frombuffer(_spaced("".join(words)).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        ids, ends = self._merger(letters, np.cumsum([0, *map(len, words)]))
+        spelled = np.append(0, np.cumsum(ids < 0))[ends]
+        data, ends = ids.astype(np.int32).tobytes(), ends.tolist()
+        return [self._spell(ids[a:b]) if odd else data[4 * a : 4 * b] for a, b, odd in zip(ends, ends[1:], np.diff(spelled).tolist())]
+
     def _segment_block(self, words: list[str]) -> list[bytes]:
         """Segment words that are sorted by length, one position of all of them at a time."""
         sizes, width, tree = np.array([len(w) for w in words]), len(words[-1]), self._automaton
-        padded = "".join([w.ljust(width, "\0") for w in words]).replace(_SPACE, _LITERAL).replace(" ", _SPACE)
+        padded = _spaced("".join([w.ljust(width, "\0") for w in words]))
         letters = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64).reshape(len(words), width)
         n_bytes = 1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF)
         best = np.zeros((len(words), width + 1))
