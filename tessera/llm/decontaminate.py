@@ -23,7 +23,7 @@ from tessera.llm.texts import filter_texts, map_texts, read_documents, strings
 ERROR_SHARE = 0.1
 #: Items shorter than this say too little to count as a quotation.
 LEAST_CHARS = 20
-#: Items searched for in one pass; more take further passes, so memory stays bounded.
+#: Items searched for at once; more are searched for one block after another, so memory stays bounded.
 BLOCK_ITEMS = 5000
 
 
@@ -102,9 +102,14 @@ class PieceSearch:
         return found
 
 
-def _search(batch: pa.RecordBatch, items: list[tuple[int, str]]) -> dict:
-    search = PieceSearch(items)
-    found = [search(text.lower()) for text in strings(batch.column("text"))]
+def _search(batch: pa.RecordBatch, blocks: list[list[tuple[int, str]]]) -> dict:
+    texts = [text.lower() for text in strings(batch.column("text"))]
+    found: list[dict[int, int]] = [{} for _ in texts]
+    for items in blocks:
+        search = PieceSearch(items)
+        for own, text in zip(found, texts):
+            for key, edits in search(text).items():
+                own[key] = min(edits, own.get(key, edits))
     return {
         "doc_id": batch.column("doc_id"),
         "item_ids": pa.array([sorted(f) for f in found], pa.list_(pa.int64())),
@@ -142,16 +147,8 @@ def benchmark_quotations(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     not searched for.  Rows are searched one by one, so repeated and null ids
     need no care; equal items are reported under each of their ids.
     """
-    blocks = _blocks(benchmark)
-    schema = "doc_id long, item_ids array<long>, edits array<int>"
-    found = None
-    for block in blocks:
-        part = map_texts(docs, ["doc_id", "text"], partial(_search, items=block), schema)
-        found = part if found is None else found.union(part)
-    if len(blocks) == 1:
-        return found
-    return found.groupBy("doc_id").agg(
-        F.flatten(F.collect_list("item_ids")).alias("item_ids"), F.flatten(F.collect_list("edits")).alias("edits")
+    return map_texts(
+        docs, ["doc_id", "text"], partial(_search, blocks=_blocks(benchmark)), "doc_id long, item_ids array<long>, edits array<int>"
     )
 
 
