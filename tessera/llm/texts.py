@@ -8,13 +8,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.workspace import ship_package
 
 #: Text bytes that a task handles at once; bounds its memory whatever the batch size.
 SLICE_BYTES = 2 << 20
+#: Stretches that stand for a text too long to learn from whole.
+STRETCHES = 8
 
 
 def read_documents(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -139,14 +141,27 @@ def remainder(column: str, divisor: int) -> F.Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
 
 
+def spread_stretches(text: str, size: Column, seed: str) -> Column:
+    """The text if it has at most ``size`` characters, else stretches from all over it that have so many together.
+
+    Each stretch lies in its own part of the text, at a place that a hash of ``seed`` names.
+    """
+    part, width = F.floor(F.length(text) / STRETCHES), F.floor(size / STRETCHES) - 1
+    starts = [k * part + F.pmod(F.xxhash64(seed, F.lit(k)), part - width + 1) + 1 for k in range(STRETCHES)]
+    return F.when(F.length(text) <= size, F.col(text)).otherwise(
+        F.concat_ws("\n", *(F.col(text).substr(start.cast("int"), width.cast("int")) for start in starts))
+    )
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int = 10_000) -> tuple[pa.Array, list]:
-    """Texts and labels to fit a classifier on: at most ``per_label`` rows of each label.
+    """Texts and labels to fit a classifier on: at most ``per_label`` rows of each label, whatever their length.
 
     ``labels`` has ``doc_id`` and ``label``.  Rows are drawn by a hash of
-    ``doc_id``; texts over ``max_chars`` are not drawn, so what reaches the
-    driver is bounded by the two parameters and the number of labels.
+    ``doc_id``.  The texts of a label share ``per_label * max_chars``
+    characters, which bounds what reaches the driver; a text longer than its
+    share is learned from stretches spread over it.
     """
-    fit = docs.where((F.length("text") > 0) & (F.length("text") <= max_chars)).select("doc_id", "text")
+    fit = docs.where(F.length("text") > 0).select("doc_id", "text")
     ids = fit.select("doc_id").join(labels.where("label is not null"), "doc_id")
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     drawn = None
@@ -155,6 +170,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_char
         drawn = part if drawn is None else drawn.union(part)
     if drawn is None:
         return pa.array([], pa.string()), []
+    share = F.floor(F.lit(per_label * max_chars) / F.count("*").over(Window.partitionBy("label")))
     # The drawn ids are bounded by per_label, so they may be sent to every task.
-    rows = fit.join(F.broadcast(drawn), "doc_id").dropDuplicates(["text"]).orderBy(*order).toArrow()
+    rows = fit.join(F.broadcast(drawn.withColumn("share", share)), "doc_id").withColumn("mark", F.xxhash64("text"))
+    rows = rows.select("doc_id", "label", "mark", spread_stretches("text", F.col("share"), "mark").alias("text"))
+    rows = rows.dropDuplicates(["mark"]).orderBy(*order).select("text", "label").toArrow()
     return rows.column("text").combine_chunks(), rows.column("label").to_pylist()
