@@ -7,7 +7,9 @@ that can share a factor are first brought together: every such string contains
 the least hash of its short substrings, its anchor, at the same offset in all
 copies.  Anchors with equal surroundings are settled by hash alone; for the
 others, all strings through the anchor are put in suffix order, where the
-neighbour with a smaller position is the earlier copy.
+neighbour with a smaller position is the earlier copy.  Where a phrase is so
+common that one task could not hold all its anchors, Spark aggregates the
+earliest position of each string instead.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ LENGTH = 100
 GRAM = 32
 #: Largest offset of an anchor in a string of LENGTH bytes.
 BEFORE = LENGTH - GRAM
+#: Open anchors of one hash that a task may hold; their strings take some 7 KB an anchor.
+MOST_HELD = 10_000
 
 _CODES = byte_codes(20240405, fold_case=False)
 _ROW = "key long, wide long, doc_id long, place int, reach int"
@@ -118,7 +122,10 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle anchors across tasks; those left with the same hash but other surroundings stay open."""
+    """Settle anchors across tasks; those left with the same hash but other surroundings stay open.
+
+    Open rows have their number for that hash in place of ``wide``.
+    """
     parts = []
     for batch in batches:
         known = batch.column("wide").is_null()
@@ -129,9 +136,10 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         known, first = _settle(*columns)
         yield known
         alike = columns[0][first] if len(first) else np.zeros(0, np.int64)
-        twice = np.append(False, alike[1:] == alike[:-1])[: len(alike)]
-        open_rows = first[twice | np.append(twice[1:], False)[: len(alike)]]
-        yield _batch(*(c[open_rows] for c in columns), False)
+        _, group, sizes = np.unique(alike, return_inverse=True, return_counts=True)
+        alike_rows = sizes[group]
+        open_rows = first[alike_rows > 1]
+        yield _batch(columns[0][open_rows], alike_rows[alike_rows > 1], *(c[open_rows] for c in columns[2:]), False)
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,6 +164,40 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each string of LENGTH bytes through each given anchor, with its hash and where it starts."""
+    for batch in bounded_slices(batches, "text"):
+        raw, offsets = joined_bytes(batch.column("text"))
+        hashed = RangeHasher(raw, _CODES)
+        anchors = batch.column("anchors")
+        row = np.repeat(np.arange(batch.num_rows), anchors.value_lengths().to_numpy(zero_copy_only=False))
+        place = anchors.flatten().field("place").to_numpy(zero_copy_only=False)
+        key = anchors.flatten().field("key").to_numpy(zero_copy_only=False)
+        for k in range(0, len(row), 5_000):
+            part, own = row[k : k + 5_000], place[k : k + 5_000]
+            starts = own[:, None] - np.arange(BEFORE + 1)
+            inside = (starts >= 0) & (starts + LENGTH <= (offsets[part + 1] - offsets[part])[:, None])
+            at, start = np.nonzero(inside)[0], starts[inside]
+            begin = offsets[part[at]] + start
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "key": pa.array(key[k : k + 5_000][at]), "factor": pa.array(hashed(begin, begin + LENGTH).view(np.int64)),
+                    "doc_id": batch.column("doc_id").take(pa.array(part[at])), "place": pa.array(own[at], pa.int32()), "start": pa.array(start, pa.int32()),
+                }
+            )
+
+
+def _common_spans(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Repeated spans around anchors of common phrases, from the earliest position of each string."""
+    strings = texts.join(anchors, "doc_id").mapInArrow(_strings, "key long, factor long, doc_id long, place int, start int")
+    position = F.struct("doc_id", "start")
+    earliest = strings.groupBy("key", "factor").agg(F.min(position).alias("first"), F.max(position).alias("last")).where("first < last")
+    later = strings.join(earliest.select("key", "factor", "first"), ["key", "factor"]).where(position > F.col("first"))
+    # All strings through one anchor overlap, so they make one span.
+    spans = later.groupBy("doc_id", "place").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end"))
+    return spans.select("doc_id", "start", "end")
+
+
 def previous_factors(around: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last offset at which each row's string of LENGTH bytes also occurs, at that offset, in an earlier row.
 
@@ -243,13 +285,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     found = cut_lineage(
         texts.mapInArrow(_anchor_rows, _ROW).repartition("key").mapInArrow(_shared_anchors, _ROW)
     )
-    anchors = found.where("wide is not null").groupBy("doc_id").agg(F.collect_set(F.struct("key", "place")).alias("anchors"))
-    around = texts.join(anchors, "doc_id").mapInArrow(
+    by_document = lambda rows: rows.groupBy("doc_id").agg(F.collect_set(F.struct("key", "place")).alias("anchors"))
+    around = texts.join(by_document(found.where(F.col("wide") <= MOST_HELD)), "doc_id").mapInArrow(
         _surroundings, "key long, doc_id long, place int, low int, high int, around binary"
     )
     compared = (
         around.repartition("key").sortWithinPartitions("key", "doc_id", "place").mapInArrow(_compare, "doc_id long, start int, end int")
     )
+    common = found.where(F.col("wide") > MOST_HELD)
+    if not common.isEmpty():
+        compared = compared.union(_common_spans(texts, by_document(common)))
     known = found.where("wide is null").select("doc_id", F.col("place").alias("start"), (F.col("place") + F.col("reach")).alias("end"))
     spans = known.union(compared).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     without_id = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<struct<start:int,end:int>>").alias("spans"))
