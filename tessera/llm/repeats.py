@@ -1,13 +1,12 @@
 """Removal of passages that already occurred earlier in the corpus.
 
 A byte goes if a string of ``LENGTH`` bytes around it also starts earlier: in a
-document with a smaller id, or further up in the same one.  This asks for each
-position whether its longest previous factor reaches ``LENGTH``.  Positions
-that can share a factor are first brought together: every such string contains
+document with a smaller id, or further up in the same one.  Positions that can
+start equal strings are first brought together: every such string contains
 the least hash of its short substrings, its anchor, at the same offset in all
 copies.  Anchors with equal surroundings are settled by hash alone; for the
-others, all strings through the anchor are put in suffix order, where the
-neighbour with a smaller position is the earlier copy.  Where a phrase is so
+others, the hashes of all strings through the anchor are compared, and the one
+with the smallest position is the earliest copy.  Where a phrase is so
 common that one task could not hold all its anchors, Spark aggregates the
 earliest position of each string instead.
 """
