@@ -291,8 +291,13 @@ class _Search:
                 keep = inside[row, column] >= low[row]
                 row, column = row[keep], column[keep]
                 found.append(np.stack([own_ids[rows[some[row]]], *pairs[row].T, ids[column], inside[row, column].astype(np.int64)]))
+        merged = np.concatenate(found, axis=1)
+        merged = merged[:, np.lexsort((merged[3], -merged[4], merged[2], merged[1], merged[0]))]
+        fresh = np.flatnonzero(np.diff(merged[:3], prepend=-1).any(axis=0))  # where the next anchor or positive begins
+        place = np.arange(merged.shape[1])
+        merged = merged[:, place - fresh[np.searchsorted(fresh, place, side="right") - 1] < count] if len(place) else merged
         names = [part.split()[0] for part in _FOUND.split(", ")]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], names)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in merged], names)
 
 
 def _index(rows: DataFrame, scale: float, window: tuple[int, int]) -> _Search:
@@ -349,7 +354,8 @@ def hard_negatives(
     Rows without id, label or vector, or with a null or non-finite component,
     take no part.  Missing components of shorter vectors count as zero.  Rows
     that repeat a ``vec_id`` are each found, but as an anchor the id counts once,
-    with its greatest label and vector, and never finds itself.
+    with its greatest label and vector, and never finds itself; equal rows take
+    their places among the positives but are listed once.
     """
     ship_package(vectors.sparkSession)
     usable = F.forall("embedding", lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)) & ~F.isnan(v))
@@ -366,11 +372,11 @@ def hard_negatives(
         routed = queries.mapInArrow(lambda batches: search.route_anchors(batches, count), sent)
         blocks = placed.unionByName(routed).repartition(search.blocks, "block").sortWithinPartitions("block", "kind")
         found = blocks.mapInArrow(lambda batches: search.compare(batches, count), _FOUND)
-        order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("found_score"), "found_id")
+        order = Window.partitionBy("anchor_id", "positive_id", "positive_score").orderBy(F.desc("found_score"), "found_id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
     first = look(anchors.withColumn("positives", F.lit(None).cast("array<long>")), positives)
-    pairs = F.flatten(F.collect_list(F.array("found_id", "found_score"))).alias("positives")
+    pairs = F.flatten(F.collect_set(F.array("found_id", "found_score"))).alias("positives")
     known = cut_lineage(first.groupBy(F.col("anchor_id").alias("vec_id")).agg(pairs))
     return look(anchors.join(known, "vec_id"), negatives).select(
         "anchor_id", "positive_id", "rank", F.col("found_id").alias("negative_id"), "positive_score", F.col("found_score").alias("negative_score")
