@@ -13,12 +13,9 @@ come from a range-partitioned sort and the sizes of its partitions.
 
 from __future__ import annotations
 
-import string
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import read_documents
 from tessera.workspace import cut_lineage
 
 #: Neighbouring nodes that one parent covers.
@@ -136,21 +133,19 @@ def folded(leaf: Column, path: Column) -> Column:
     return F.aggregate(path, leaf, lambda node, step: digest(step.left, node, step.right))
 
 
-def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manifest of the ``documents`` table, and whether it notices texts that lost their capital letters.
+def verify_documents(docs: DataFrame, found_text: Column) -> DataFrame:
+    """Manifest of ``docs``, and whether each document would still pass with the text in ``found_text``.
 
-    A third of the documents, picked by a hash of ``doc_id``, is checked with
-    A to Z in lower case.  ``folded_root`` is what their digest leads to with the
-    stored siblings; ``verified`` says whether that is the root.
+    Leaves cover ``doc_id``, ``source``, ``lang``, ``n_chars`` and ``text``; groups
+    are languages.  ``proof_sha256`` is the digest of all siblings on the way up,
+    ``folded_root`` what the document as found leads to with them, and
+    ``verified`` says whether that is the root.
     """
-    docs = read_documents(spark, data_dir)
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, lowered).otherwise(F.col("text"))
     leaves = docs.select(
         "doc_id",
         "lang",
         digest(*(framed(F.col(c)) for c in _FIELDS)).alias("leaf"),
-        digest(*(framed(changed if c == "text" else F.col(c)) for c in _FIELDS)).alias("found"),
+        digest(*(framed(found_text if c == "text" else F.col(c)) for c in _FIELDS)).alias("found"),
     )
     proofs = merkle_proofs(leaves, "lang", "doc_id", "leaf")
     siblings = F.concat_ws("", F.transform("path", lambda step: F.concat(step.left, step.right)))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import string
 import zlib
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from tessera.llm import manifest
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, row string, path int"
@@ -57,24 +60,26 @@ def expected(rows: list[tuple]) -> dict:
     return out
 
 
-def check(spark, tmp_path, rows: list[tuple]) -> dict:
-    docs = spark.createDataFrame([(*r, "extra", 1) for r in rows], SCHEMA)
-    docs.repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
-    got = {r.doc_id: tuple(r)[1:] for r in manifest.document_manifest(spark, str(tmp_path)).collect()}
+def check(spark, rows: list[tuple]) -> dict:
+    """Compare a manifest with the plain one, a third of the documents being found without their capital letters."""
+    docs = spark.createDataFrame([(*r, "extra", 1) for r in rows], SCHEMA).repartition(4)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    found = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, lowered).otherwise(F.col("text"))
+    got = {r.doc_id: tuple(r)[1:] for r in manifest.verify_documents(docs, found).collect()}
     assert got == expected(rows)
     return got
 
 
-def test_roots_and_proofs_equal_a_plain_recomputation(spark, tmp_path):
+def test_roots_and_proofs_equal_a_plain_recomputation(spark):
     texts = ["Mixed Case", None, "", "ÄÖ stays, ABC goes", "no capitals", "X" * 50_000]
     langs = ["de"] * 90 + ["en"] * 9 + ["fr"] + [None] * 17 + ["日本"] * 8 + [""]
     rows = [(7 * k - 50, texts[k % len(texts)], lang, None if k % 5 == 0 else f"s{k % 3}", k if k % 4 else None) for k, lang in enumerate(langs)]
-    got = check(spark, tmp_path, rows)
+    got = check(spark, rows)
     assert {r[-1] for r in got.values()} == {True, False}
 
 
-def test_lone_document_is_its_own_root(spark, tmp_path):
-    got = check(spark, tmp_path, [(3, "lower", "en", "s", 5)])
+def test_lone_document_is_its_own_root(spark):
+    got = check(spark, [(3, "lower", "en", "s", 5)])
     assert got[3][0] == got[3][1] == got[3][2]
 
 
