@@ -1,8 +1,7 @@
 """Forecast, evaluation, regression, attribution and scenario jobs on the feature table.
 
-The feature table is materialised once per job (a written table in the
-checkpoint folder) because every job reads it several times: to fit, to
-score and to report.  Linear models are fitted from one aggregate of centred
+The feature table is stored once for the feeds as they are, because every job
+reads it several times: to fit, to score and to report.  Linear models are fitted from one aggregate of centred
 moments; the coefficients (a handful of numbers) are the only thing that
 reaches the driver, and scoring is a column expression.
 """
@@ -43,8 +42,8 @@ def _out(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, computed once and materialised for the rest of the job."""
-    return cut_lineage(panel.feature_table(spark, data_dir))
+    """The feature table as stored for the landed feeds."""
+    return panel.stored_features(spark, data_dir)
 
 
 def _validation(df: DataFrame) -> DataFrame:

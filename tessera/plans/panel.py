@@ -19,6 +19,8 @@ from tessera.operators import features as feat
 from tessera.operators import impute
 from tessera.operators.quality import missing_summary
 from tessera.plans import feeds
+from tessera.sources import prediction_store
+from tessera.sources.feeds import input_version
 from tessera.sources.sinks import write_table
 from tessera.spec import PANEL
 from tessera.workspace import cut_lineage, data_key, table_path
@@ -108,6 +110,13 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_frame(clean_table(spark, data_dir))
 
 
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of the feeds as they are now, built by the first job that needs it and read by the others."""
+    root = _out(spark, data_dir, f"features_of/{input_version(spark, data_dir)}")
+    stored = prediction_store.current(spark, root)
+    return stored if stored is not None else prediction_store.write_version(spark, root, feature_table(spark, data_dir))
+
+
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: write the feature table and return the stored table."""
     return write_table(feature_table(spark, data_dir), _out(spark, data_dir, "features"), sort_within=["region", "month"])

@@ -15,10 +15,10 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.plans import boosted, feeds, models, panel, series
+from tessera.sources.feeds import input_version
 from tessera.sources.sinks import write_table
 from tessera.workspace import data_key, table_path
 
@@ -51,17 +51,6 @@ LOG_SCHEMA = T.StructType(
 )
 
 
-FEEDS = ("base_panel", "case_reports", "policy_daily", "fx_quotes", "area_codes", "scenario_set")
-
-
-def input_version(spark: SparkSession, data_dir: str) -> str:
-    """A name for the landed files as they are now; it changes when files are added, replaced or removed."""
-    files = spark.read.format("binaryFile").load([f"{data_dir}/{feed}.parquet" for feed in FEEDS])
-    mark = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
-    row = files.agg(F.count("*").alias("n"), F.sum(mark).alias("mark")).first()
-    return f"{row['n']}-{abs(int(row['mark'] or 0)):x}"
-
-
 def run_refresh(spark: SparkSession, data_dir: str, run: str = "current", stages=STAGES) -> DataFrame:
     """Runs every stage not yet recorded for ``run``; returns the stage log."""
     root = table_path(spark, data_key(data_dir), "refresh", run)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEED_SCHEMAS: dict[str, T.StructType] = {
@@ -94,6 +95,14 @@ def read_feed_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return spark.read.parquet(feed_path(data_dir, name))
 
 
+def input_version(spark: SparkSession, data_dir: str, feeds: Sequence[str] = tuple(FEED_SCHEMAS)) -> str:
+    """A name for the landed files as they are now; it changes when files are added, replaced or removed."""
+    files = spark.read.format("binaryFile").load(feed_path(data_dir, "{" + ",".join(feeds) + "}"))
+    mark = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    row = files.agg(F.count("*").alias("n"), F.sum(mark).alias("mark")).first()
+    return f"{row['n']}-{abs(int(row['mark'] or 0)):x}"
+
+
 def resolve_column(df: DataFrame, candidates: Sequence[str], name: str) -> DataFrame:
     """Renames the first candidate column present to ``name``; fails if none is present.
 
