@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.maths import safe_div
+from tessera.operators.ranks import average_ranks, largest_gaps
 from tessera.spec import PANEL, PanelSpec
 from tessera.workspace import cut_lineage
 
@@ -128,19 +129,21 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30, min_distinct:
 
 
 def density_curve(df: DataFrame, cols: Sequence[str], points: int = 200, min_distinct: int = 3, bins: int = 4096) -> DataFrame:
-    """Gaussian kernel density on a fixed grid, bandwidth ``sd * n^(-1/5)``.
+    """Gaussian kernel density on a fixed grid, bandwidth ``h = sd * n^(-1/5)``.
 
-    Values are first binned to ``bins`` equal-width cells per measure
-    (weight = count, position = cell mean), so the grid-by-data product is
-    ``points * bins`` per measure however large the data; the binning error is
-    far below 1% of the peak density for any bandwidth the rule produces.
+    Values are first binned to equal-width cells per measure (weight = count,
+    position = cell mean), so the grid meets cells and not values.  There are
+    ``bins`` cells, or more where the tails are so long that a cell would be
+    wider than an eighth of the bandwidth; that keeps the binning error far
+    below 1% of the peak density.
     """
     long = _long_measures(df, cols)
     bounds = _bounds(long, min_distinct).withColumn("h", F.col("sd") * F.pow(F.col("n"), F.lit(-0.2)))
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
+    bounds = bounds.withColumn("_bins", F.greatest(F.lit(bins), F.ceil(8 * (F.col("hi") - F.col("lo")) / F.col("h"))))
+    width = (F.col("hi") - F.col("lo")) / F.col("_bins")
     cells = (
         long.join(F.broadcast(bounds), "measure")
-        .withColumn("_cell", F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int"), F.lit(bins - 1)))
+        .withColumn("_cell", F.least(F.floor((F.col("v") - F.col("lo")) / width), F.col("_bins") - 1))
         .groupBy("measure", "_cell")
         .agg(F.count(F.lit(1)).alias("_w"), F.avg("v").alias("_c"))
     )
@@ -161,6 +164,35 @@ def density_curve(df: DataFrame, cols: Sequence[str], points: int = 200, min_dis
     )
 
 
+def drift(df: DataFrame, cols: Sequence[str], split: str, base: str, others: Sequence[str]) -> DataFrame:
+    """How each column's values in the splits ``others`` differ from those in ``base``.
+
+    ``shift`` is the difference of means in sample deviations of ``base``, ``ks``
+    the largest difference between the shares of values up to any point.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols]))
+    long = cut_lineage(df.select(F.col(split).alias("side"), values.alias("r")).select("side", "r.*"))
+
+    def of(name: str) -> Column:
+        return F.when(F.col("side") == name, F.col("v"))
+
+    known = F.max(of(base)) > F.min(of(base))
+    rows = [
+        F.struct(
+            F.lit(name).alias("split"),
+            F.count(of(base)).alias("n_train"),
+            F.count(of(name)).alias("n_split"),
+            (100 * F.try_divide(F.count_if((F.col("side") == name) & F.col("v").isNull()), F.count_if(F.col("side") == name))).alias("null_pct"),
+            F.when(known, (F.avg(of(name)) - F.avg(of(base))) / F.stddev_samp(of(base))).alias("shift"),
+        ).alias(name)
+        for name in others
+    ]
+    stats = long.groupBy("feature").agg(*rows)
+    gaps = largest_gaps(long.where("v is not null"), ["feature"], "v", "side", base, others)
+    found = F.explode(F.array(*[F.struct(f"{name}.*", F.col(f"ks_{name}").alias("ks")) for name in others])).alias("r")
+    return stats.join(gaps, "feature", "left").select("feature", found).select("feature", "r.*")
+
+
 # ---------------------------------------------------------------- correlation
 
 
@@ -177,9 +209,16 @@ def _mirror(half: DataFrame) -> DataFrame:
     return half.unionByName(swapped)
 
 
-def _pearson(sxy: Column, sxx: Column, syy: Column, n: Column) -> Column:
-    """Pearson from centred sums; null for fewer than two rows or a constant side."""
-    return F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+def _pearson(sxy: Column, sxx: Column, syy: Column, varies: Column) -> Column:
+    """Pearson from centred sums; null unless both sides vary, which the sums of a constant cannot tell for rounding."""
+    return F.when(varies & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+
+
+def both_vary(a: str, b: str) -> Column:
+    """Whether both columns take more than one value over the rows where both are known (an aggregate)."""
+    known = F.col(a).isNotNull() & F.col(b).isNotNull()
+    x, y = F.when(known, F.col(a)), F.when(known, F.col(b))
+    return F.coalesce((F.max(x) > F.min(x)) & (F.max(y) > F.min(y)), F.lit(False))
 
 
 def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -191,7 +230,7 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.struct(
                 F.lit(a).alias("col_a"),
                 F.lit(b).alias("col_b"),
-                _pearson(F.regr_sxy(b, a), F.regr_sxx(b, a), F.regr_syy(b, a), n).alias("corr"),
+                _pearson(F.regr_sxy(b, a), F.regr_sxx(b, a), F.regr_syy(b, a), both_vary(a, b)).alias("corr"),
                 n.cast("bigint").alias("n"),
             ).alias(f"_p{i}")
         )
@@ -233,38 +272,12 @@ def within_correlation(df: DataFrame, cols: Sequence[str], spec: PanelSpec = PAN
     for i, (a, b) in enumerate(pairs):
         ok = bool(flags[f"_v{i}a"]) and bool(flags[f"_v{i}b"])
         s = F.col(f"_s{i}")
-        corr = _pearson(s["sxy"], s["sxx"], s["syy"], s["n"]) if ok else F.lit(None).cast("double")
+        corr = _pearson(s["sxy"], s["sxx"], s["syy"], s["n"] >= 2) if ok else F.lit(None).cast("double")
         rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr"), s["n"].cast("bigint").alias("n")))
     half = sums.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
     return _mirror(half)
 
 
-def average_ranks(values: DataFrame, groups: Sequence[str], value: str, buckets: int = 64, accuracy: int = 10_000) -> DataFrame:
-    """Average rank (ties share the mean of their positions, from 1) of each distinct value per group.
-
-    ``values`` holds ``(groups..., value)``; returns ``(groups..., value, rank)``.
-    Distinct values are cut into ``buckets`` range buckets per group with a
-    sketch; running counts are taken inside each bucket and bucket offsets are
-    added, so no window ever spans a whole group.
-    """
-    g = list(groups)
-    counts = values.groupBy(*g, value).agg(F.count(F.lit(1)).alias("_c"))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = values.groupBy(*g).agg(F.percentile_approx(value, probs, accuracy).alias("_cuts"))
-    bucketed = counts.join(F.broadcast(cuts), g).withColumn(
-        "_b", F.size(F.filter("_cuts", lambda cut: cut <= F.col(value)))
-    ).drop("_cuts")
-    within = Window.partitionBy(*g, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = bucketed.withColumn("_cum", F.sum("_c").over(within))
-    totals = bucketed.groupBy(*g, "_b").agg(F.sum("_c").alias("_t"))
-    offsets = totals.withColumn(
-        "_off", F.coalesce(F.sum("_t").over(Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).drop("_t")
-    joined = ranked.join(offsets, [*g, "_b"])
-    rank = F.col("_off") + F.col("_cum") - F.col("_c") + (F.col("_c") + 1) / 2.0
-    return joined.select(*g, value, rank.alias("rank"))
-
-
 def spearman_matrix(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Spearman correlation per ordered pair: ranks taken within each pair's complete rows."""
     pairs = _pair_list(cols)
@@ -286,6 +299,7 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) ->
         F.regr_sxy("rb", "ra").alias("sxy"),
         F.regr_sxx("rb", "ra").alias("sxx"),
         F.regr_syy("rb", "ra").alias("syy"),
+        both_vary("ra", "rb").alias("varies"),
         F.count(F.lit(1)).alias("n"),
     )
     names = F.array(*[F.struct(F.lit(i).alias("pair"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b")) for i, (a, b) in enumerate(pairs)])
@@ -294,7 +308,7 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) ->
     half = labels.join(stats, "pair", "left").select(
         "col_a",
         "col_b",
-        _pearson(F.col("sxy"), F.col("sxx"), F.col("syy"), F.coalesce("n", F.lit(0))).alias("corr"),
+        _pearson(F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("varies")).alias("corr"),
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
     )
     return _mirror(half)

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.ranks import interpolated_quantiles
 from tessera.spec import PANEL, PanelSpec
 
 _POS = "_pos"
@@ -92,11 +93,8 @@ def fill_forward_backward(df: DataFrame, cols: Sequence[str], spec: PanelSpec =
 def global_median(df: DataFrame, col: str) -> float | None:
     """Exact median of a column over all rows (mean of the two middle values).
 
-    Uses :func:`tessera.operators.quality.interpolated_quantiles`, which never
-    places a whole column in one task; only the single number reaches the driver.
+    No task holds the whole column; only the single number reaches the driver.
     """
-    from tessera.operators.quality import interpolated_quantiles
-
     values = df.select(F.lit(1).alias("_g"), F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     rows = interpolated_quantiles(values, ["_g"], "v", [0.5]).collect()
     return rows[0]["q50"] if rows else None

@@ -8,6 +8,7 @@ shuffle and a hot key never reaches a single task as raw rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,19 @@ def filter_period(df: DataFrame, col: str, start, end) -> DataFrame:
     return df.where(F.col(col).between(F.lit(start), F.lit(end)))
 
 
+def matching_columns(df: DataFrame, include: str = ".*", exclude: str | None = None, numeric: bool = False) -> list[str]:
+    """Columns whose whole name matches the pattern ``include`` and not ``exclude``, in table order.
+
+    Patterns are regular expressions in any case; ``numeric`` keeps number columns only.
+    """
+    wanted, unwanted = re.compile(include, re.I), re.compile(exclude, re.I) if exclude else None
+    return [
+        f.name
+        for f in df.schema.fields
+        if wanted.fullmatch(f.name) and not (unwanted and unwanted.fullmatch(f.name)) and (not numeric or isinstance(f.dataType, T.NumericType))
+    ]
+
+
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drops rows with a null in any listed column."""
     return df.dropna(subset=list(cols))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.maths import safe_div
-from tessera.workspace import cut_lineage
+from tessera.operators.ranks import interpolated_quantiles
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], release_col: str | None = None) -> DataFrame:
@@ -111,10 +111,8 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, acc
     """Count, mean, sample deviation, extremes and quartiles of each column.
 
     ``exact=True`` interpolates quartiles between order statistics at
-    ``p * (count - 1)`` (the usual linear rule).  The order statistics are
-    found by :func:`order_statistics`, which narrows each rank to a small value
-    bracket with a sketch and resolves it there, so no task ever holds a whole
-    column.  ``exact=False`` returns sketch quartiles (each an observed value
+    ``p * (count - 1)`` (the usual linear rule), found from running counts over
+    range-partitioned values, so no task ever holds a whole column.  ``exact=False`` returns sketch quartiles (each an observed value
     within ``count / accuracy`` ranks of its target), one pass for huge panels.
     """
     base = _moments(df, cols)
@@ -140,77 +138,6 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, acc
     )
 
 
-def order_statistics(
-    values: DataFrame, groups: Sequence[str], value: str, ranks: DataFrame, grid: int = 1000, accuracy: int = 50_000
-) -> DataFrame:
-    """Exact order statistics per group without holding a whole group in one task.
-
-    ``values`` holds ``(groups..., value)`` with non-null values; ``ranks``
-    holds ``(groups..., rank)`` with the 0-based ranks wanted.  A sketch
-    (``percentile_approx`` on a fixed grid of ``grid + 1`` points) gives each
-    rank a value bracket ``[lo, hi]`` that surely contains it; rows below
-    ``lo`` are only counted, and the distinct values inside the bracket (about
-    ``n / grid`` of them) are ordered by a window partitioned by group and
-    rank, whose running count locates the exact value.  Returns
-    ``(groups..., rank, value)``.
-    """
-    g = list(groups)
-    values = cut_lineage(values.select(*g, value))
-    sizes = values.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
-    points = [i / grid for i in range(grid + 1)]
-    sketch = values.groupBy(*g).agg(F.percentile_approx(value, points, accuracy).alias("_grid"))
-    # Grid positions a little below and above each rank: the sketch's rank error is n / accuracy.
-    slack = 2.0 / accuracy
-    lo_idx = F.floor((F.col("rank") / F.col("_n") - F.lit(slack)) * grid).cast("int")
-    hi_idx = F.ceil(((F.col("rank") + 1) / F.col("_n") + F.lit(slack)) * grid).cast("int")
-    bracket = (
-        ranks.join(sizes, g)
-        .join(sketch, g)
-        .select(
-            *g,
-            "rank",
-            F.element_at("_grid", F.greatest(F.lit(0), lo_idx) + 1).alias("_lo"),
-            F.element_at("_grid", F.least(F.lit(grid), hi_idx) + 1).alias("_hi"),
-        )
-    )
-    tagged = values.join(bracket, g)
-    below = tagged.where(F.col(value) < F.col("_lo")).groupBy(*g, "rank").agg(F.count(F.lit(1)).alias("_below"))
-    inside = (
-        tagged.where(F.col(value).between(F.col("_lo"), F.col("_hi")))
-        .groupBy(*g, "rank", F.col(value).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*g, "rank").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    located = (
-        inside.join(below, [*g, "rank"], "left")
-        .withColumn("_cum", F.coalesce("_below", F.lit(0)) + F.sum("_c").over(w))
-        .where((F.col("_cum") > F.col("rank")) & (F.col("_cum") - F.col("_c") <= F.col("rank")))
-    )
-    return located.select(*g, "rank", F.col("_v").alias("value"))
-
-
-def interpolated_quantiles(values: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
-    """Quantiles interpolated linearly between order statistics at ``p * (n - 1)``.
-
-    Returns one row per group with columns ``q25``-style names ``q<100 p>``.
-    """
-    g = list(groups)
-    sizes = values.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
-    spots = sizes.select(
-        *g,
-        F.explode(F.array(*[F.struct(F.lit(p).alias("p"), (F.lit(p) * (F.col("_n") - 1)).alias("pos")) for p in probs])).alias("s"),
-    ).select(*g, "s.p", "s.pos")
-    spots = spots.withColumn("_r0", F.floor("pos").cast("long")).withColumn("_r1", F.ceil("pos").cast("long"))
-    ranks = spots.select(*g, F.explode(F.array_distinct(F.array("_r0", "_r1"))).alias("rank"))
-    stats = order_statistics(values, g, value, ranks.distinct())
-    v0 = stats.select(*g, F.col("rank").alias("_r0"), F.col("value").alias("_v0"))
-    v1 = stats.select(*g, F.col("rank").alias("_r1"), F.col("value").alias("_v1"))
-    joined = spots.join(v0, [*g, "_r0"]).join(v1, [*g, "_r1"])
-    q = joined.select(*g, "p", (F.col("_v0") + (F.col("pos") - F.col("_r0")) * (F.col("_v1") - F.col("_v0"))).alias("q"))
-    names = {p: f"q{int(round(p * 100))}" for p in probs}
-    return q.groupBy(*g).agg(*[F.max(F.when(F.col("p") == F.lit(p), F.col("q"))).alias(n) for p, n in names.items()])
-
-
 def panel_summary(df: DataFrame, keys: Sequence[str], period: str, target: str, others: dict[str, str]) -> DataFrame:
     """One row: size, entities, period and year range, target null share and mean, other null shares."""
     n = F.count(F.lit(1))

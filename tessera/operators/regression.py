@@ -71,11 +71,12 @@ def _complete(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
 
 def _moment_aggs(y: str, xs: Sequence[str]) -> list:
     cols = [*xs, y]
+    constant = [F.min(c) == F.max(c) for c in cols]  # merged sums leave a constant a trace of variance
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)]
     for i, a in enumerate(cols):
         for j in range(i, len(cols)):
-            aggs.append(F.covar_pop(a, cols[j]).alias(f"c_{i}_{j}"))
+            aggs.append(F.when(constant[i] | constant[j], 0.0).otherwise(F.covar_pop(a, cols[j])).alias(f"c_{i}_{j}"))
     return aggs
 
 

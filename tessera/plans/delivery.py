@@ -23,6 +23,15 @@ from tessera.sources.sinks import write_table
 from tessera.workspace import cut_lineage, data_key, table_path
 
 RELEASE_COLUMNS = ["region", "month", "record_id", "released_at", *BASE_MEASURES]
+RELEASE_SCHEMA = T.StructType(
+    [
+        T.StructField("region", T.StringType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("record_id", T.LongType()),
+        T.StructField("released_at", T.TimestampType()),
+        *[T.StructField(c, T.DoubleType()) for c in BASE_MEASURES],
+    ]
+)
 DEFAULT_BATCHES = 4
 LOG_SCHEMA = T.StructType(
     [
@@ -53,7 +62,7 @@ def merge_release(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
     idempotent, so re-applying a delivery or applying deliveries in any
     grouping gives the same table.
     """
-    rows = base_rows(delivery).select(*RELEASE_COLUMNS)
+    rows = base_rows(delivery).select(*RELEASE_COLUMNS)  # normalised and dated, as stored rows are
     both = rows if current is None else current.select(*RELEASE_COLUMNS).unionByName(rows)
     merged = prepare.dedupe_latest(both, keys=["region", "month"], order_by=["released_at", "record_id"], values=RELEASE_COLUMNS)
     return merged.select(*RELEASE_COLUMNS)

@@ -187,20 +187,19 @@ def deduplicated_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_frames(
-    base: DataFrame, cases: DataFrame | None, policy: DataFrame | None, fx: DataFrame | None
+    latest: DataFrame, cases: DataFrame | None, policy: DataFrame | None, fx: DataFrame | None
 ) -> DataFrame:
-    """Base panel enriched with the monthly feeds; absent feeds give null columns."""
+    """Deduplicated base panel enriched with the monthly feeds; absent feeds give null columns."""
     keyed = [
         cases.withColumnRenamed("cases_per_100k", "covid_cases") if cases is not None else None,
         policy,
     ]
-    merged = prepare.merge_panel(base_latest(base), keyed, [fx], keys=["region"], period="month")
+    merged = prepare.merge_panel(latest, keyed, [fx], keys=["region"], period="month")
     return merged.select(*[F.col(c) if c in merged.columns else F.lit(None).cast("double").alias(c) for c in MERGED_COLUMNS])
 
 
-def merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy plan of the merged panel from the landed feeds (optional feeds may be absent)."""
-    base = load_source(spark, feed_path(data_dir, "base_panel"), required=True, schema=FEED_SCHEMAS["base_panel"])
+def monthly_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame | None, DataFrame | None, DataFrame | None]:
+    """Monthly case, policy and exchange-rate tables from the landed feeds; None for a feed that is absent."""
     codes = load_source(spark, feed_path(data_dir, "area_codes"), required=False, schema=FEED_SCHEMAS["area_codes"])
     cases_raw = load_source(spark, feed_path(data_dir, "case_reports"), required=False, schema=FEED_SCHEMAS["case_reports"])
     policy_raw = load_source(spark, feed_path(data_dir, "policy_daily"), required=False)
@@ -208,7 +207,13 @@ def merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = case_rates_monthly(cases_raw, codes) if cases_raw is not None and codes is not None else None
     policy = policy_means_monthly(policy_raw, codes) if policy_raw is not None and codes is not None else None
     fx = fx_rates_monthly(quotes) if quotes is not None else None
-    return merge_frames(base, cases, policy, fx)
+    return cases, policy, fx
+
+
+def merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lazy plan of the merged panel from the landed feeds (optional feeds may be absent)."""
+    base = load_source(spark, feed_path(data_dir, "base_panel"), required=True, schema=FEED_SCHEMAS["base_panel"])
+    return merge_frames(base_latest(base), *monthly_feeds(spark, data_dir))
 
 
 def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import evaluate, explore, regression
+from tessera.operators import evaluate, explore, prepare, regression
+from tessera.operators import features as feat
 from tessera.operators import scenarios as scen
-from tessera.operators.quality import interpolated_quantiles
+from tessera.operators.ranks import interpolated_quantiles
 from tessera.plans import panel
 from tessera.sources import prediction_store
 from tessera.sources.feeds import read_feed
@@ -210,11 +211,12 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regr_sxy("shap", "value").alias("_sxy"),
         F.regr_sxx("shap", "value").alias("_sxx"),
         F.regr_syy("shap", "value").alias("_syy"),
+        explore.both_vary("shap", "value").alias("_varies"),
     )
     out = stats.join(shap_q, "feature", "left").join(
         value_q.select("feature", *[F.col(c).alias(f"v_{c}") for c in ("q25", "q50", "q75")]), "feature", "left"
     )
-    corr = F.when((F.col("_sxx") > 0) & (F.col("_syy") > 0), F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy")))
+    corr = F.when(F.col("_varies") & (F.col("_sxx") > 0) & (F.col("_syy") > 0), F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy")))
     return out.select(
         "feature",
         "rank",
@@ -265,6 +267,13 @@ def sample_keys(rows: DataFrame, n: int, seed: int) -> DataFrame:
     return rows.select(*KEYS, h.alias("_h")).orderBy("_h", *KEYS).limit(n).select(*KEYS)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric feature has moved since the training rows, in the validation and the future rows."""
+    feats = features(spark, data_dir)
+    split = feat.time_split(feats, panel.VALID_FROM, panel.FUTURE_FROM)
+    return explore.drift(split, prepare.matching_columns(feats, exclude="log_nights.*", numeric=True), "split", "train", ["valid", "future"])
+
+
 # ---------------------------------------------------------------- scenarios
 
 
@@ -317,6 +326,20 @@ def scenario_scoring_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(_linear_scores(spark, data_dir), _out(spark, data_dir, "reports/scenario_results_linear"))
 
 
+def scenario_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nights gained or lost per region under every scenario of every preset, output shocked at its real level."""
+    feats = features(spark, data_dir)
+    fit = stand_in_model(feats)
+    rows = future_rows(feats).where(_complete_expr(LINEAR_DRIVERS)).withColumn("_before", fit.prediction())
+    scenarios = read_feed(spark, data_dir, "scenario_set")
+    expanded_rows = scen.expand_scenarios(rows, scenarios, ("preset", "scenario", "shock_type", "shock"))
+    levels = prepare.matching_columns(feats, "log_gdp(_lag[0-9]+)?")
+    others = prepare.matching_columns(feats, exclude="region|month|year|log_nights_spent")
+    scored = scen.apply_level_shock(expanded_rows, levels, others).withColumn("_after", fit.prediction())
+    out = scen.scenario_demand(scored, ["region", "preset", "scenario"], "_before", "_after")
+    return write_table(out, _out(spark, data_dir, "reports/scenario_nights"))
+
+
 GDP_SCENARIOS = ["baseline", "optimistic_gdp", "pessimistic_gdp"]
 
 

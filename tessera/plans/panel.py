@@ -11,6 +11,7 @@ return the stored copy.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,19 +63,27 @@ def _out(spark: SparkSession, data_dir: str, name: str) -> str:
     return table_path(spark, data_key(data_dir), name)
 
 
-def filled_panel(merged: DataFrame) -> DataFrame:
-    """Steps 1 to 5 of cleaning: interpolation, onset fill, global-median fill, positive repair."""
+def _turnover_median(interpolated: DataFrame) -> float | None:
+    return impute.global_median(interpolated, "turnover_index")
+
+
+def filled_panel(merged: DataFrame, turnover_median: Callable[[DataFrame], float | None] = _turnover_median) -> DataFrame:
+    """Steps 1 to 5 of cleaning: interpolation, onset fill, global-median fill, positive repair.
+
+    ``turnover_median`` finds the median from the interpolated panel; a caller
+    that holds only some regions gives the one of all regions instead.
+    """
     # Materialised once: the median below and every later step read it.
     step1 = cut_lineage(impute.interpolate_linear(merged, ["gdp", "turnover_index", "nights_spent"], PANEL))
     step2 = impute.fill_from_onset(step1, ["covid_cases", "policy_stringency"], EVENT_YEAR, PANEL)
-    median = impute.global_median(step1, "turnover_index")
+    median = turnover_median(step1)
     step4 = step2.withColumn("turnover_index", F.coalesce("turnover_index", F.lit(median).cast("double")))
     return impute.fill_nonpositive(step4, ["nights_spent", "gdp"], PANEL)
 
 
-def clean_frame(merged: DataFrame) -> DataFrame:
+def clean_frame(merged: DataFrame, turnover_median: Callable[[DataFrame], float | None] = _turnover_median) -> DataFrame:
     """The ten-column clean table from the merged panel."""
-    filled = filled_panel(merged)
+    filled = filled_panel(merged, turnover_median)
     logged = feat.log_transform(filled, ["nights_spent", "gdp"])
     weights = feat.seasonal_weights(logged, "nights_spent", BASE_YEAR, PANEL)
     exposure = feat.exposure_index(logged, "policy_stringency", weights, EVENT_YEAR, PANEL)

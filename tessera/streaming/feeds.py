@@ -1,6 +1,6 @@
-"""Monthly case rates and policy means kept current while the daily feeds land.
+"""Monthly case rates, policy means and the base table kept current while the feeds land.
 
-Both read their feed as a file stream with the declared schema and update the
+They read their feed as a file stream with the declared schema and update the
 monthly table in ``foreachBatch``; the stream checkpoint and the table's
 version log live together under the job's output folder.
 
@@ -12,6 +12,8 @@ version log live together under the job's output folder.
 * Policy means: each batch adds its per-(region, month) sums and counts to
   the stored ones, so the means are exact over all rows of a month whatever
   the batching and arrival order.
+* Base table: each batch is merged into the months it holds rows of; the newest
+  release of a (region, month) wins.  Other months are not rewritten.
 """
 
 from __future__ import annotations
@@ -23,11 +25,13 @@ from tessera.functions.codes import normalize_code
 from tessera.functions.dates import month_start, parse_iso_date
 from tessera.functions.maths import safe_div
 from tessera.operators import prepare
-from tessera.plans.feeds import policy_rows
+from tessera.plans.delivery import RELEASE_SCHEMA, merge_release
+from tessera.plans.feeds import base_rows, policy_rows
 from tessera.sources.feeds import FEED_SCHEMAS, feed_path, read_feed
+from tessera.sources.segments import SegmentTable
 from tessera.sources.sinks import write_table
 from tessera.streaming.versions import VersionLog
-from tessera.workspace import data_key, table_path
+from tessera.workspace import cut_lineage, data_key, table_path
 
 MONTHLY_KEYS = ["region", "month"]
 
@@ -136,6 +140,31 @@ def policy_means_stream(spark: SparkSession, source: str, area_codes: DataFrame,
     return current.select(*MONTHLY_KEYS, mean.alias("policy_stringency"))
 
 
+def base_stream(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
+    """Merges every delivery landed at ``source`` into the table at ``root``; returns the current table."""
+    log = VersionLog(spark, root)
+    table = SegmentTable(spark, root, "month", RELEASE_SCHEMA, by_group=True)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        done = [entry["batch"] for entry in log.entries()]
+        if batch_id in done:
+            return
+        landed = cut_lineage(batch)
+        touched = base_rows(landed).select("month").distinct()
+        stored = table.current(done[-1] if done else None).join(touched, "month", "left_semi")
+        table.replace(batch_id, touched, merge_release(stored, landed))
+        log.record(batch_id, f"{root}/rows/_batch={batch_id}")
+
+    _run(_file_stream(spark, source, FEED_SCHEMAS["base_panel"], max_files), apply, root)
+    done = log.entries()
+    return table.current(done[-1]["batch"] if done else None)
+
+
+def stream_base_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: the kept-current base table, maintained from the stream of deliveries."""
+    return base_stream(spark, feed_path(data_dir, "base_panel"), table_path(spark, data_key(data_dir), "streams/base_panel"))
+
+
 def stream_case_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: monthly case rates kept current from the landed case feed."""
     root = table_path(spark, data_key(data_dir), "streams/case_rates")
