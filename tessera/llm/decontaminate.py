@@ -21,7 +21,7 @@ from tessera.llm.texts import filter_texts, map_texts, read_documents, strings
 
 #: Edits allowed, as a share of an item's length.
 ERROR_SHARE = 0.1
-#: Items shorter than this say too little to count as a quotation.
+#: Items shorter than this say too little inside other text; they count where they make up a whole text or line.
 LEAST_CHARS = 20
 #: Items searched for at once; more are searched for one block after another, so memory stays bounded.
 BLOCK_ITEMS = 5000
@@ -68,12 +68,29 @@ def error_pieces(start: int, end: int, budget: int, around: tuple = ()) -> list[
 
 
 class PieceSearch:
-    """Finds the items of one block in texts."""
+    """Finds the items of one block in texts.
+
+    The automaton is built where and when it is first needed, once a task, and
+    not sent along.
+    """
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self._items = items
+        self._pieces = None
+
+    def __getstate__(self) -> dict:
+        return {"_items": self._items, "_pieces": None}
+
+    def release(self) -> None:
+        self._pieces = None
+
+    def _build(self) -> None:
+        self._short: dict[str, list[int]] = {}
         places: dict[str, list[tuple[int, int, tuple]]] = {}
-        for k, (_, text) in enumerate(items):
+        for k, (key, text) in enumerate(self._items):
+            if len(text) < LEAST_CHARS:
+                self._short.setdefault(text, []).append(key)
+                continue
             for a, b, around in error_pieces(0, len(text), int(len(text) * ERROR_SHARE)):
                 places.setdefault(text[a:b], []).append((k, a, around))
         self._pieces = ahocorasick.Automaton()
@@ -83,7 +100,14 @@ class PieceSearch:
 
     def __call__(self, text: str) -> dict[int, int]:
         """The items quoted in a text, with their smallest number of edits."""
+        if self._pieces is None:
+            self._build()
         found: dict[int, int] = {}
+        if self._short:
+            for line in {text.strip(), *map(str.strip, text.splitlines())}:
+                found.update((key, 0) for key in self._short.get(line, ()))
+        if not len(self._pieces):
+            return found
         for last, (size, where) in self._pieces.iter(text):
             for k, offset, around in where:
                 key, item = self._items[k]
@@ -102,14 +126,15 @@ class PieceSearch:
         return found
 
 
-def _search(batch: pa.RecordBatch, blocks: list[list[tuple[int, str]]]) -> dict:
+def _search(batch: pa.RecordBatch, blocks: list[PieceSearch]) -> dict:
     texts = [text.lower() for text in strings(batch.column("text"))]
     found: list[dict[int, int]] = [{} for _ in texts]
-    for items in blocks:
-        search = PieceSearch(items)
+    for search in blocks:
         for own, text in zip(found, texts):
             for key, edits in search(text).items():
                 own[key] = min(edits, own.get(key, edits))
+        if len(blocks) > 1:  # one block's automaton at a time
+            search.release()
     return {
         "doc_id": batch.column("doc_id"),
         "item_ids": pa.array([sorted(f) for f in found], pa.list_(pa.int64())),
@@ -117,22 +142,21 @@ def _search(batch: pa.RecordBatch, blocks: list[list[tuple[int, str]]]) -> dict:
     }
 
 
-def _blocks(benchmark: DataFrame) -> list[list[tuple[int, str]]]:
-    """The benchmark's items in lower case, in blocks of bounded size; at least one block."""
-    rows = benchmark.where("item_id is not null").select("item_id", F.trim("text").alias("text")).where(F.length("text") >= LEAST_CHARS)
-    items = sorted({(r.item_id, r.text.lower()) for r in rows.toLocalIterator()})
-    return [items[k : k + BLOCK_ITEMS] for k in range(0, len(items), BLOCK_ITEMS)] or [[]]
+def _blocks(benchmark: DataFrame) -> list[PieceSearch]:
+    """Searches for the benchmark's items in lower case, in blocks of bounded size; at least one block."""
+    rows = benchmark.where("item_id is not null").select("item_id", "text").where("text is not null")
+    items = sorted({(r.item_id, r.text.strip().lower()) for r in rows.toLocalIterator() if r.text.strip()})
+    return [PieceSearch(items[k : k + BLOCK_ITEMS]) for k in range(0, max(1, len(items)), BLOCK_ITEMS)]
 
 
-def _quotes_nothing(texts: pa.Array, items: list[tuple[int, str]]) -> list[bool]:
-    search = PieceSearch(items)
+def _quotes_nothing(texts: pa.Array, search: PieceSearch) -> list[bool]:
     return [not search(text.lower()) for text in strings(texts)]
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose text quotes no benchmark item; null and empty texts stay."""
     for block in _blocks(benchmark):
-        docs = filter_texts(docs, partial(_quotes_nothing, items=block))
+        docs = filter_texts(docs, partial(_quotes_nothing, search=block))
     return docs
 
 
@@ -143,8 +167,9 @@ def benchmark_quotations(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     block.  Returns one row per document: ``doc_id``, ``item_ids`` and
     ``edits``, the smallest edit distance of each item; both lists are empty
     for a clean document.  Case is ignored.  Null or empty texts quote
-    nothing; items that are null, lack an id or have under 20 characters are
-    not searched for.  Rows are searched one by one, so repeated and null ids
+    nothing; items that are null, empty or lack an id are
+    not searched for, and those of under 20 characters are found only as a
+    whole text or line, unchanged.  Rows are searched one by one, so repeated and null ids
     need no care; equal items are reported under each of their ids.
     """
     return map_texts(

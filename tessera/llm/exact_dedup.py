@@ -157,16 +157,15 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     text has no ``doc_id`` at all, any one of them stays.
     """
     groups = cut_lineage(exact_duplicates(docs))
-    gone = groups.where("not kept").select(F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("doc_id").isNull().alias("_no_id"), F.col("text_sha256").alias("_text"))
-    twice = groups.where("kept").groupBy(F.col("text_sha256").alias("_text")).count().where("count > 1").select("_text")
-    marked = docs.select(
-        "*",
-        F.coalesce("doc_id", F.lit(0)).alias("_id"),
-        F.col("doc_id").isNull().alias("_no_id"),
-        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("_text"),
-    ).join(gone.distinct(), ["_id", "_no_id", "_text"], "left_anti")
+    free = "_" * (1 + max(map(len, docs.columns)))  # names that no column of the table has
+    id_, no_id, text = (f"{free}{name}" for name in ("id", "no_id", "text"))
+    numbered = F.coalesce("doc_id", F.lit(0)).alias(id_), F.col("doc_id").isNull().alias(no_id)
+    gone = groups.where("not kept").select(*numbered, F.col("text_sha256").alias(text))
+    twice = groups.where("kept").groupBy(F.col("text_sha256").alias(text)).count().where("count > 1").select(text)
+    marked = docs.select("*", *numbered, F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias(text))
+    marked = marked.join(gone.distinct(), [id_, no_id, text], "left_anti")
     if not twice.isEmpty():
-        marked = marked.join(twice, "_text", "left_anti").unionByName(marked.join(twice, "_text", "left_semi").dropDuplicates(["_text"]))
+        marked = marked.join(twice, text, "left_anti").unionByName(marked.join(twice, text, "left_semi").dropDuplicates([text]))
     return marked.select(*docs.columns)
 
 

@@ -54,7 +54,7 @@ def find_anchors(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         return empty, empty, empty, empty, empty
     hashed = RangeHasher(raw, _CODES)
     starts = np.arange(len(raw) - GRAM + 1)
-    level = (hashed(starts, starts + GRAM) >> np.uint64(32)).astype(np.uint32)
+    level = np.maximum(hashed(starts, starts + GRAM) >> np.uint64(32), 1).astype(np.uint32)  # 0 marks what cannot be used
     least = _slide(level, np.minimum)
     usable = np.zeros(len(raw) + 1, np.int8)  # string starts whose string stays within its text
     whole = np.diff(offsets) >= LENGTH

@@ -37,7 +37,8 @@ _IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 class ToxicityModel:
     tokens: np.ndarray  # sorted hashes of the tokens that speak for toxicity
     scores: np.ndarray
-    scale: float  # lambda of the extreme-value distribution
+    scale: float  # lambda of the extreme-value distribution of chance segments
+    rate: float  # chance segments a word
     weight: float
     bias: float
 
@@ -61,9 +62,11 @@ def maximal_segments(places: list[int], scores: list[float], drift: float) -> li
 
     Only the positive items are given, by place; every other place scores
     ``-drift``.  Segments come as (first place, last place, score), are
-    disjoint and cannot be extended or joined to score more.
+    disjoint and cannot be extended or joined to score more.  Each one remembers
+    the last segment before it that began at a lower total: those in between can
+    be joined to neither it nor a later one that begins lower still.
     """
-    found: list[list[float]] = []  # first, last, total before, total after
+    found: list[list[float]] = []  # first, last, total before, total after, last one that began lower
     total, previous = 0.0, None
     for place, score in zip(places, scores):
         if previous is not None:
@@ -74,13 +77,13 @@ def maximal_segments(places: list[int], scores: list[float], drift: float) -> li
         while True:
             k = len(found) - 1
             while k >= 0 and found[k][2] >= own[2]:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= own[3]:
-                found.append(own)
+                found.append([*own, k])
                 break
             own = [found[k][0], own[1], found[k][2], own[3]]
             del found[k:]
-    return [(int(a), int(b), high - low) for a, b, low, high in found]
+    return [(int(a), int(b), high - low) for a, b, low, high, _ in found]
 
 
 def _passages(column: pa.Array, model: ToxicityModel) -> tuple[list[list[tuple[int, int, float]]], np.ndarray]:
@@ -97,24 +100,29 @@ def _passages(column: pa.Array, model: ToxicityModel) -> tuple[list[list[tuple[i
     return found, np.diff(of_doc)
 
 
-def _evidence(segments: list[tuple[int, int, float]], words: int, scale: float) -> float:
-    """Sum of what each significant segment exceeds the best chance segment of so long a text by; 0 without any."""
-    chance = np.log(words + 1.0)
-    return float(sum(max(0.0, scale * s - chance) for *_, s in segments))
+def _excess(score: float, words: int, model: ToxicityModel) -> float:
+    """By how much a segment exceeds the best one to expect by chance in so long a text."""
+    return model.scale * score - np.log1p(model.rate * words)
+
+
+def _evidence(segments: list[tuple[int, int, float]], words: int, model: ToxicityModel) -> float:
+    """Sum of what each significant segment exceeds chance by; 0 without any."""
+    return float(sum(max(0.0, _excess(s, words, model)) for *_, s in segments))
 
 
 def fit_toxicity(texts: pa.Array, toxic: list[int]) -> ToxicityModel:
     """Learn token scores and calibration from labelled texts."""
     y = np.asarray(toxic, bool)
     if not len(y):
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 1.0, 1.0, -4.0)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 1.0, 1.0, 1.0, -4.0)
     seen: set[int] = set()
     held: dict[bool, list[np.ndarray]] = {True: [], False: []}
     pieces = list(bounded_slices([pa.RecordBatch.from_arrays([texts, pa.array(y)], ["text", "toxic"])], "text"))
     for piece in pieces:
         forms, _, of_doc = _tokens(piece.column("text"))
         for a, b, label in zip(of_doc[:-1], of_doc[1:], piece.column("toxic").to_pylist()):
-            pairs = forms[a : b - 1, 0] ^ (forms[a + 1 : b, 0] >> np.uint64(1))
+            words = forms[a:b, 0]
+            pairs = words[:-1] ^ (words[1:] >> np.uint64(1))
             mark = int(pairs.min()) if len(pairs) else -len(seen) - 1
             if mark not in seen:  # near copies mostly share their least word pair and count once
                 held[label].append(np.unique(forms[a:b]))
@@ -129,14 +137,15 @@ def fit_toxicity(texts: pa.Array, toxic: list[int]) -> ToxicityModel:
     odds = lambda count, n: np.log((count + prior) / (n + PRIOR - count - prior + 1e-9))
     bound = odds(in_toxic, n_toxic) - odds(in_clean, n_clean) - CONFIDENCE * np.sqrt(1 / (in_toxic + prior) + 1 / (in_clean + prior))
     good = bound > LEAST_ODDS
-    model = ToxicityModel(tokens[good], bound[good], 1.0, 1.0, 0.0)
+    model = ToxicityModel(tokens[good], bound[good], 1.0, 1.0, 1.0, 0.0)
     parts = [_passages(piece.column("text"), model) for piece in pieces]
     segments, words = [own for found, _ in parts for own in found], np.concatenate([n for _, n in parts])
     clean_scores = [s for own, bad in zip(segments, y) if not bad for *_, s in own]
-    # Chance segments have exponential tails; with one pseudo-segment, their mean excess gives the scale.
-    rate = (len(clean_scores) + 1) / max(1, words[~y].sum())
-    model.scale = max(1.0, np.log(1 / rate) / max(1.0, float(np.median([s for own, bad in zip(segments, y) if bad for *_, s in own] or [1.0]))))
-    x = np.log1p([_evidence(own, n, model.scale) for own, n in zip(segments, words)])
+    # What clean texts hold is chance.  Its scores have an exponential tail, so the best of many follows an
+    # extreme-value distribution given by their mean and number; one pseudo-segment covers texts without any.
+    model.scale = (len(clean_scores) + 1) / (sum(clean_scores) + 1.0)
+    model.rate = (len(clean_scores) + 1) / (words[~y].sum() + 1)
+    x = np.log1p([_evidence(own, n, model) for own, n in zip(segments, words)])
     weight, bias = 1.0, -1.0
     for _ in range(50):  # ridge-regularised logistic fit by Newton steps
         p = 1 / (1 + np.exp(-np.clip(weight * x + bias, -30, 30)))
@@ -150,13 +159,13 @@ def fit_toxicity(texts: pa.Array, toxic: list[int]) -> ToxicityModel:
 
 
 def _chances(segments: list, words: np.ndarray, model: ToxicityModel) -> np.ndarray:
-    x = np.log1p([_evidence(own, n, model.scale) for own, n in zip(segments, words)])
+    x = np.log1p([_evidence(own, n, model) for own, n in zip(segments, words)])
     return 1 / (1 + np.exp(-np.clip(model.weight * x + model.bias, -30, 30)))
 
 
 def _score(batch: pa.RecordBatch, model: ToxicityModel) -> dict:
     segments, words = _passages(batch.column("text"), model)
-    passages = [[{"first_word": a, "last_word": b, "log_odds": s} for a, b, s in own if model.scale * s > np.log(n + 1.0)] for own, n in zip(segments, words)]
+    passages = [[{"first_word": a, "last_word": b, "log_odds": s} for a, b, s in own if _excess(s, n, model) > 0] for own, n in zip(segments, words)]
     return {
         "doc_id": batch.column("doc_id"),
         "score": _chances(segments, words, model),
