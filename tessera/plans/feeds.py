@@ -20,6 +20,7 @@ from tessera.functions.codes import normalize_code
 from tessera.functions.dates import month_start, parse_compact_date, parse_iso_date, utc_date
 from tessera.operators import prepare
 from tessera.operators.quality import completeness_by_year, monotonic_check
+from tessera.sources.derived import derived_table
 from tessera.sources.feeds import FEED_SCHEMAS, load_source, read_feed, read_feed_as_found, resolve_column, feed_path
 from tessera.sources.sinks import write_table
 from tessera.workspace import data_key, table_path
@@ -211,9 +212,13 @@ def monthly_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame | None,
 
 
 def merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy plan of the merged panel from the landed feeds (optional feeds may be absent)."""
-    base = load_source(spark, feed_path(data_dir, "base_panel"), required=True, schema=FEED_SCHEMAS["base_panel"])
-    return merge_frames(base_latest(base), *monthly_feeds(spark, data_dir))
+    """The merged panel of the landed feeds, as stored (optional feeds may be absent)."""
+
+    def build() -> DataFrame:
+        base = load_source(spark, feed_path(data_dir, "base_panel"), required=True, schema=FEED_SCHEMAS["base_panel"])
+        return merge_frames(base_latest(base), *monthly_feeds(spark, data_dir))
+
+    return derived_table(spark, data_dir, "merged", build)
 
 
 def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

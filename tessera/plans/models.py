@@ -44,7 +44,7 @@ def _out(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table as stored for the landed feeds."""
-    return panel.stored_features(spark, data_dir)
+    return panel.feature_table(spark, data_dir)
 
 
 def _validation(df: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 The clean table is the merged panel with its gaps filled, demand repaired,
 logs taken and the policy exposure index attached; the feature table adds lags
-and month-on-month changes.  Each is one lazy plan whose window stages all
-partition by region, so the plan shuffles the panel once for the series work.
+and month-on-month changes.  Each is one plan whose window stages all
+partition by region, so it shuffles the panel once for the series work, and is
+stored for the jobs that build on it.
 Jobs that must persist a table write it under the session's output root and
 return the stored copy.
 """
@@ -20,8 +21,7 @@ from tessera.operators import features as feat
 from tessera.operators import impute
 from tessera.operators.quality import missing_summary
 from tessera.plans import feeds
-from tessera.sources import prediction_store
-from tessera.sources.feeds import input_version
+from tessera.sources.derived import derived_table
 from tessera.sources.sinks import write_table
 from tessera.spec import PANEL
 from tessera.workspace import cut_lineage, data_key, table_path
@@ -92,14 +92,14 @@ def clean_frame(merged: DataFrame, turnover_median: Callable[[DataFrame], float
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy plan of the clean table from the landed feeds."""
-    return clean_frame(feeds.merged_panel(spark, data_dir))
+    """The clean table of the landed feeds, as stored."""
+    return derived_table(spark, data_dir, "clean", lambda: clean_frame(feeds.merged_panel(spark, data_dir)))
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: write the clean table and a before/after null report; return the stored table."""
     merged = feeds.merged_panel(spark, data_dir)
-    clean = write_table(clean_frame(merged), _out(spark, data_dir, "clean"), sort_within=["region", "month"])
+    clean = write_table(clean_table(spark, data_dir), _out(spark, data_dir, "clean"), sort_within=["region", "month"])
     before = missing_summary(merged).select("column_name", F.lit("before").alias("stage"), "null_count", "null_pct")
     after = missing_summary(clean).select("column_name", F.lit("after").alias("stage"), "null_count", "null_pct")
     write_table(before.unionByName(after), _out(spark, data_dir, "reports/clean_null_shares"))
@@ -115,15 +115,8 @@ def feature_frame(clean: DataFrame) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy plan of the feature table from the landed feeds."""
-    return feature_frame(clean_table(spark, data_dir))
-
-
-def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of the feeds as they are now, built by the first job that needs it and read by the others."""
-    root = _out(spark, data_dir, f"features_of/{input_version(spark, data_dir)}")
-    stored = prediction_store.current(spark, root)
-    return stored if stored is not None else prediction_store.write_version(spark, root, feature_table(spark, data_dir))
+    """The feature table of the landed feeds, as stored."""
+    return derived_table(spark, data_dir, "features", lambda: feature_frame(clean_table(spark, data_dir)))
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
