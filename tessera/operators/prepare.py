@@ -11,12 +11,13 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.codes import normalize_code
 from tessera.functions.maths import safe_div
+from tessera.workspace import cut_lineage
 
 
 def normalize_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -148,14 +149,17 @@ def merge_panel(
 def ordered_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank") -> DataFrame:
     """Adds a 1-based position in the given total order, computed without a single-partition window.
 
-    The frame is range-partitioned and sorted by Spark, then numbered with
-    ``zipWithIndex``, which counts each sorted partition first and offsets
-    the next ones; every task holds only its own range.
+    Spark range-partitions and sorts the rows and numbers them within each
+    partition; the stored rows are then counted by partition, and the counts of
+    earlier partitions, one number each, are added.
     """
-    ordered = df.orderBy(*order_by)
-    schema = T.StructType([*ordered.schema.fields, T.StructField(out, T.IntegerType())])
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    return df.sparkSession.createDataFrame(indexed, schema)
+    # The upper bits of the generated id are the partition, the lower 33 the row's place in it.
+    placed = df.orderBy(*order_by).withColumn("_id", F.monotonically_increasing_id())
+    stored = cut_lineage(placed.withColumns({"_part": F.shiftright("_id", 33), "_place": F.col("_id").bitwiseAND((1 << 33) - 1)}))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = stored.groupBy("_part").agg(F.count("*").alias("_n")).select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    position = (F.col("_before") + F.col("_place") + 1).cast("int")
+    return stored.join(F.broadcast(parts), "_part").select(*df.columns, position.alias(out))
 
 
 def spread_by(df: DataFrame, cols: Sequence[str]) -> DataFrame:
