@@ -3,14 +3,14 @@
 ``validate_base_panel`` splits every delivered row into accepted and
 quarantined tables.  ``base_release_upsert`` applies deliveries in arrival
 order to a persistent table in which the newest vintage of each
-(region, month) wins; each applied batch is recorded in a log whose last
-record id marks how far the deliveries were applied, so a stopped run resumes
-after the last recorded batch and a re-applied batch changes nothing.
+(region, month) wins, rewriting only the months a batch has rows of; each
+applied batch is recorded in a log whose last record id marks how far the
+deliveries were applied, so a stopped run resumes after the last recorded batch
+and a re-applied batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +19,9 @@ from tessera.operators import prepare
 from tessera.operators.validate import check_base_rows
 from tessera.plans.feeds import BASE_MEASURES, base_rows
 from tessera.sources.feeds import read_feed
+from tessera.sources.segments import SegmentTable
 from tessera.sources.sinks import write_table
+from tessera.streaming.versions import VersionLog
 from tessera.workspace import cut_lineage, data_key, table_path
 
 RELEASE_COLUMNS = ["region", "month", "record_id", "released_at", *BASE_MEASURES]
@@ -33,14 +35,6 @@ RELEASE_SCHEMA = T.StructType(
     ]
 )
 DEFAULT_BATCHES = 4
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("batch", T.IntegerType()),
-        T.StructField("first_record", T.LongType()),
-        T.StructField("last_record", T.LongType()),
-        T.StructField("version", T.StringType()),
-    ]
-)
 
 
 def _out(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -68,6 +62,19 @@ def merge_release(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
     return merged.select(*RELEASE_COLUMNS)
 
 
+def release_table(spark: SparkSession, root: str) -> SegmentTable:
+    """The kept-current base table under ``root``, one folder a month."""
+    return SegmentTable(spark, root, "month", RELEASE_SCHEMA, by_group=True)
+
+
+def merge_months(table: SegmentTable, batch: int, before: int | None, delivery: DataFrame) -> None:
+    """Merges ``delivery`` into the months it has rows of, as number ``batch``; ``before`` is the last applied one."""
+    landed = cut_lineage(delivery)
+    touched = base_rows(landed).select("month").distinct()
+    stored = table.current(before).join(touched, "month", "left_semi")
+    table.replace(batch, touched, merge_release(stored, landed))
+
+
 def batch_bounds(base: DataFrame, n_batches: int) -> list[tuple[int, int]]:
     """Equal-width ``record_id`` ranges covering the delivery, in arrival order (inclusive bounds)."""
     lo, hi = base.agg(F.min("record_id"), F.max("record_id")).first()
@@ -83,32 +90,22 @@ def apply_deliveries(spark: SparkSession, base: DataFrame, target: str, n_batche
     Deliveries arrive in ``record_id`` order, so the batch log's last record id
     is a high-water mark: rows at or below it were applied before and are
     skipped, newer rows are split into up to ``n_batches`` record-id batches.
-    Each batch writes a new version folder and then appends one row to the
-    log; the current table is the version of the last logged batch.  A batch
-    whose version was written but not logged is written again under the same
-    number, so a stop at any point loses and doubles nothing.
+    Each batch writes the months it touches and then appends one row to the
+    log.  A batch that was written but not logged is written again under the
+    same number, so a stop at any point loses and doubles nothing.
     """
-    log_path = f"{target}/_batches"
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(log_path).orderBy("batch").collect()
-    except AnalysisException:
-        log = []
-    current = spark.read.parquet(log[-1]["version"]) if log else None
-    applied_to = log[-1]["last_record"] if log else None
-    pending = base if applied_to is None else base.where(F.col("record_id") > applied_to)
-    number = log[-1]["batch"] + 1 if log else 0
+    log, table = VersionLog(spark, target), release_table(spark, target)
+    done = log.entries()
+    number = done[-1]["batch"] if done else None
+    pending = base.where(F.col("record_id") > int(done[-1]["version"])) if done else base
     for first, last in batch_bounds(pending, n_batches):
-        delivery = pending.where(F.col("record_id").between(first, last))
-        version = f"{target}/versions/{number:06d}"
-        current = write_table(merge_release(current, delivery), version, sort_within=["region", "month"])
-        spark.createDataFrame([(number, first, last, version)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
-        number += 1
-    if current is None:
-        return spark.createDataFrame([], merge_release(None, base).schema)
-    return current
+        before, number = number, 0 if number is None else number + 1
+        merge_months(table, number, before, pending.where(F.col("record_id").between(first, last)))
+        log.record(number, str(last))
+    return table.current(number)
 
 
 def base_release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: the kept-current base table after applying every delivery in arrival order."""
     base = read_feed(spark, data_dir, "base_panel")
-    return apply_deliveries(spark, base, _out(spark, data_dir, "base_current"))
+    return apply_deliveries(spark, base, _out(spark, data_dir, "base_by_month"))

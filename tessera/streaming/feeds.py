@@ -4,11 +4,11 @@ They read their feed as a file stream with the declared schema and update the
 monthly table in ``foreachBatch``; the stream checkpoint and the table's
 version log live together under the job's output folder.
 
-* Case rates: each batch's latest report per (code, day) is appended to a
-  daily table partitioned by month.  The months a batch touches are then
-  recomputed from every stored report of those months, so a revision that
-  lands months later replaces the earlier count, repeats count once and no
-  row is dropped for lateness.  Untouched months are carried over.
+* Case rates: a daily table keeps the latest report per (code, day), one
+  folder a month.  Each batch is merged into the months it touches, and their
+  rates are computed anew, so a revision that lands months later replaces the
+  earlier count, repeats count once and no row is dropped for lateness.  Other
+  months are neither read nor rewritten.
 * Policy means: each batch adds its per-(region, month) sums and counts to
   the stored ones, so the means are exact over all rows of a month whatever
   the batching and arrival order.
@@ -20,13 +20,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.codes import normalize_code
 from tessera.functions.dates import month_start, parse_iso_date
 from tessera.functions.maths import safe_div
 from tessera.operators import prepare
-from tessera.plans.delivery import RELEASE_SCHEMA, merge_release
-from tessera.plans.feeds import base_rows, policy_rows
+from tessera.plans.delivery import merge_months, release_table
+from tessera.plans.feeds import policy_rows
 from tessera.sources.feeds import FEED_SCHEMAS, feed_path, read_feed
 from tessera.sources.segments import SegmentTable
 from tessera.sources.sinks import write_table
@@ -34,6 +35,20 @@ from tessera.streaming.versions import VersionLog
 from tessera.workspace import cut_lineage, data_key, table_path
 
 MONTHLY_KEYS = ["region", "month"]
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("code", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("new_cases", T.DoubleType()),
+        T.StructField("population", T.DoubleType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+RATE_SCHEMA = T.StructType(
+    [T.StructField("region", T.StringType()), T.StructField("month", T.DateType()), T.StructField("cases_per_100k", T.DoubleType())]
+)
 
 
 def _run(stream: DataFrame, apply, root: str) -> None:
@@ -83,32 +98,23 @@ def _monthly_rates(latest: DataFrame) -> DataFrame:
 
 def case_rates_stream(spark: SparkSession, source: str, area_codes: DataFrame, root: str, max_files: int | None = None) -> DataFrame:
     """Runs the case-rate stream over everything landed at ``source``; returns the monthly table."""
-    log = VersionLog(spark, f"{root}/monthly")
-    daily_root = f"{root}/daily"
+    log = VersionLog(spark, root)
+    daily = SegmentTable(spark, f"{root}/daily", "month", REPORT_SCHEMA, by_group=True)
+    rates = SegmentTable(spark, f"{root}/monthly", "month", RATE_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if log.has(batch_id):
+        before = log.last_batch()
+        if before is not None and batch_id <= before:
             return
-        latest = _latest_reports(_case_reports(batch, area_codes))
-        delta = write_table(latest, f"{daily_root}/batch={batch_id}", partition_by=["month"])
-        touched = delta.select(*MONTHLY_KEYS).distinct().withColumn("month", F.col("month").cast("date"))
-        stored = spark.read.option("basePath", daily_root).parquet(daily_root).where(F.col("batch") <= batch_id)
-        stored = stored.withColumn("month", F.col("month").cast("date"))
-        recomputed = _monthly_rates(_latest_reports(stored.join(touched, MONTHLY_KEYS, "left_semi")))
-        previous = log.latest(before=batch_id)
-        monthly = recomputed
-        if previous:
-            kept = spark.read.parquet(previous).join(touched, MONTHLY_KEYS, "left_anti")
-            monthly = kept.unionByName(recomputed)
-        version = log.version_path(batch_id)
-        write_table(monthly.select(*MONTHLY_KEYS, "cases_per_100k"), version, sort_within=MONTHLY_KEYS)
-        log.record(batch_id, version)
+        landed = cut_lineage(_latest_reports(_case_reports(batch, area_codes)))
+        touched = landed.select("month").distinct()
+        stored = daily.current(before).join(touched, "month", "left_semi")
+        daily.replace(batch_id, touched, _latest_reports(stored.unionByName(landed)))
+        rates.replace(batch_id, touched, _monthly_rates(daily.current(batch_id).join(touched, "month", "left_semi")))
+        log.record(batch_id, f"{rates.root}/rows/_batch={batch_id}")
 
     _run(_file_stream(spark, source, FEED_SCHEMAS["case_reports"], max_files), apply, root)
-    current = log.current()
-    if current is None:
-        return spark.createDataFrame([], "region string, month date, cases_per_100k double")
-    return current
+    return rates.current(log.last_batch())
 
 
 def policy_means_stream(spark: SparkSession, source: str, area_codes: DataFrame, root: str, max_files: int | None = None) -> DataFrame:
@@ -142,22 +148,17 @@ def policy_means_stream(spark: SparkSession, source: str, area_codes: DataFrame,
 
 def base_stream(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
     """Merges every delivery landed at ``source`` into the table at ``root``; returns the current table."""
-    log = VersionLog(spark, root)
-    table = SegmentTable(spark, root, "month", RELEASE_SCHEMA, by_group=True)
+    log, table = VersionLog(spark, root), release_table(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done = [entry["batch"] for entry in log.entries()]
-        if batch_id in done:
+        before = log.last_batch()
+        if before is not None and batch_id <= before:
             return
-        landed = cut_lineage(batch)
-        touched = base_rows(landed).select("month").distinct()
-        stored = table.current(done[-1] if done else None).join(touched, "month", "left_semi")
-        table.replace(batch_id, touched, merge_release(stored, landed))
+        merge_months(table, batch_id, before, batch)
         log.record(batch_id, f"{root}/rows/_batch={batch_id}")
 
     _run(_file_stream(spark, source, FEED_SCHEMAS["base_panel"], max_files), apply, root)
-    done = log.entries()
-    return table.current(done[-1]["batch"] if done else None)
+    return table.current(log.last_batch())
 
 
 def stream_base_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def stream_base_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_case_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: monthly case rates kept current from the landed case feed."""
-    root = table_path(spark, data_key(data_dir), "streams/case_rates")
+    root = table_path(spark, data_key(data_dir), "streams/case_rates_by_month")
     return case_rates_stream(spark, feed_path(data_dir, "case_reports"), read_feed(spark, data_dir, "area_codes"), root)
 
 

@@ -31,6 +31,11 @@ class VersionLog:
     def has(self, batch: int) -> bool:
         return any(r["batch"] == batch for r in self.entries())
 
+    def last_batch(self) -> int | None:
+        """The greatest logged batch, None before the first."""
+        rows = self.entries()
+        return rows[-1]["batch"] if rows else None
+
     def latest(self, before: int | None = None) -> str | None:
         rows = [r for r in self.entries() if before is None or r["batch"] < before]
         return rows[-1]["version"] if rows else None

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import feeds
 from tessera.sources.feeds import read_feed
@@ -80,3 +82,21 @@ def test_restart_without_new_files_changes_nothing(spark, data_root):
     _copy_into(spark, os.path.join(data_dir, "case_reports.parquet"), landed)
     first = _rows(streams.case_rates_stream(spark, landed, codes, f"{scratch}/job"))
     assert _rows(streams.case_rates_stream(spark, landed, codes, f"{scratch}/job")) == first
+
+
+def test_a_late_revision_rewrites_only_its_month(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    codes, reports = read_feed(spark, data_dir, "area_codes"), read_feed(spark, data_dir, "case_reports")
+    landed, root = f"{scratch}/landed", f"{scratch}/job"
+    reports.coalesce(1).write.parquet(landed)
+    before = {r[:2]: r[2] for r in map(tuple, streams.case_rates_stream(spark, landed, codes, root).collect())}
+    scope = codes.where("in_scope").select(F.col("code3").alias("iso_code"), F.col("code2").alias("region"))
+    known = reports.where("date like '2021-03-%' and population > 0").join(scope, "iso_code").orderBy("iso_code", "date", F.desc("loaded_at")).first()
+    revised = reports.where((F.col("iso_code") == known["iso_code"]) & (F.col("date") == known["date"])).limit(1)
+    revised = revised.withColumns({"new_cases": F.lit(1e6), "population": F.lit(1e6), "loaded_at": F.lit("2035-01-01").cast("timestamp")})
+    revised.coalesce(1).write.mode("append").parquet(landed)
+    after = {r[:2]: r[2] for r in map(tuple, streams.case_rates_stream(spark, landed, codes, root).collect())}
+    changed = {key for key in after if after[key] != before[key]}
+    assert after.keys() == before.keys() and changed == {(known["region"], dt.date(2021, 3, 1))}
+    assert [r["month"] for r in spark.read.parquet(f"{root}/daily/groups/_batch=1").collect()] == [dt.date(2021, 3, 1)]
