@@ -28,3 +28,22 @@ def test_missing_column_and_wrong_type_are_errors(spark, tmp_path):
     with pytest.raises(Exception):
         (tmp_path / "c.csv").write_text("code,place,cases\nAA,x,many\n")
         read_csv_feed(spark, str(tmp_path / "c.csv"), SCHEMA).collect()
+
+
+def test_large_files_are_shared_between_tasks(spark, tmp_path):
+    """Only the file with a line break inside quotes has to be read by one task."""
+    rows = [(f"c{i}", float(i), f'say "{i}", twice') for i in range(3000)]
+    quoted = ['"{}","{}","{}"\n'.format(code, cases, place.replace('"', '""')) for code, cases, place in rows]
+    (tmp_path / "plain.csv").write_text("code,cases,place\n" + "".join(quoted))
+    (tmp_path / "broken.csv").write_text("code,cases,place\n" + "".join(quoted) + '"x","1","two\nlines"\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        plain = read_csv_feed(spark, str(tmp_path / "plain.csv"), SCHEMA)
+        sizes = [n for n in plain.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect() if n]
+        assert len(sizes) > 3 and max(sizes) < 1500
+        assert sorted(map(tuple, plain.collect())) == sorted(rows)
+        broken = read_csv_feed(spark, str(tmp_path / "broken.csv"), SCHEMA)
+        assert sorted(map(tuple, broken.collect())) == sorted([*rows, ("x", 1.0, "two\nlines")])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
