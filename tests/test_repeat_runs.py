@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import compact_date_text, parse_compact_date
-from tessera.operators.prepare import resample_rate
+from tessera.functions.dates import compact_date_text, parse_compact_date, parse_iso_date
+from tessera.operators.prepare import dedupe_latest, resample_rate
 from tessera.sources import prediction_store
 from tessera.workspace import data_key, fresh_path
 
@@ -18,6 +18,22 @@ def test_short_compact_dates_are_invalid(spark):
     assert got == [("02021031", None), ("20210310", dt.date(2021, 3, 10)), ("20211399", None), (None, None)]
 
 
+def test_only_whole_iso_dates_are_dates(spark):
+    texts = ["2024-02-29", "2023-02-29", "0000-01-01", "2024-02-29\n", " 2024-02-9", "2024-2-29", "2024-02-29T00", "", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "d string").coalesce(1).select(parse_iso_date("d")).collect()]
+    assert got == [dt.date(2024, 2, 29)] + [None] * 8
+
+
+def test_latest_versions_are_found_after_the_shuffle(spark, capsys):
+    """A sort before it would have to hold a whole input file."""
+    rows = spark.createDataFrame([("A", 1, "old"), ("A", 2, "new"), ("B", None, "only")], "k string, at int, v string")
+    latest = dedupe_latest(rows, ["k"], ["at"], ["v"])
+    assert sorted(map(tuple, latest.collect())) == [("A", "new"), ("B", "only")]
+    latest.explain()
+    before = capsys.readouterr().out.split("Exchange")[-1]
+    assert "Aggregate" not in before and "Sort" not in before
+
+
 def test_folders_of_one_name_have_their_own_outputs():
     assert data_key("/a/landed") != data_key("/b/landed")
     assert data_key("/a/landed") == data_key("/a/landed/")
