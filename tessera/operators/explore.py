@@ -221,22 +221,25 @@ def both_vary(a: str, b: str) -> Column:
     return F.coalesce((F.max(x) > F.min(x)) & (F.max(y) > F.min(y)), F.lit(False))
 
 
+def _pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Pearson correlation in both orders for each ``(name, other name, column, other column)`` over its complete rows.
+
+    Pairs become rows of their own: one aggregate over a column for each pair is too long for Spark to compile well.
+    """
+    rows = [F.struct(F.lit(i).alias("pair"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) for i, (_, _, x, y) in enumerate(pairs)]
+    long = df.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("pair").agg(
+        _pearson(F.regr_sxy("y", "x"), F.regr_sxx("y", "x"), F.regr_syy("y", "x"), both_vary("x", "y")).alias("corr"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    names = F.array(*[F.struct(F.lit(i).alias("pair"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b")) for i, (a, b, _, _) in enumerate(pairs)])
+    labels = df.sparkSession.range(1).select(F.explode(names).alias("l")).select("l.*")
+    return _mirror(labels.join(stats, "pair", "left").select("col_a", "col_b", "corr", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+
+
 def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over the pair's complete rows (one aggregate)."""
-    aggs = []
-    for i, (a, b) in enumerate(_pair_list(cols)):
-        n = F.count(F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.lit(1)))
-        aggs.append(
-            F.struct(
-                F.lit(a).alias("col_a"),
-                F.lit(b).alias("col_b"),
-                _pearson(F.regr_sxy(b, a), F.regr_sxx(b, a), F.regr_syy(b, a), both_vary(a, b)).alias("corr"),
-                n.cast("bigint").alias("n"),
-            ).alias(f"_p{i}")
-        )
-    one = df.agg(*aggs)
-    half = one.select(F.explode(F.array(*[F.col(f"_p{i}") for i in range(len(aggs))])).alias("r")).select("r.*")
-    return _mirror(half)
+    return _pair_correlations(df, [(a, b, a, b) for a, b in _pair_list(cols)])
 
 
 def within_correlation(df: DataFrame, cols: Sequence[str], spec: PanelSpec = PANEL) -> DataFrame:
@@ -279,39 +282,27 @@ def within_correlation(df: DataFrame, cols: Sequence[str], spec: PanelSpec = PAN
 
 
 def spearman_matrix(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Spearman correlation per ordered pair: ranks taken within each pair's complete rows."""
+    """Spearman correlation per ordered pair: ranks taken within each pair's complete rows.
+
+    Where a column is known only together with the other one, its ranks within
+    the pair are those within the column, which all such pairs share.
+    """
     pairs = _pair_list(cols)
-    rows = [
-        F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("xa"), F.col(b).cast("double").alias("xb"))
-        for i, (a, b) in enumerate(pairs)
-    ]
-    # Both rank passes and the join read the pair rows: store them once.
-    long = cut_lineage(
-        df.select(F.explode(F.array(*rows)).alias("_r"))
-        .select("_r.*")
-        .where(F.col("xa").isNotNull() & F.col("xb").isNotNull())
-    )
-    ra = average_ranks(long.select("pair", "xa"), ["pair"], "xa").withColumnRenamed("rank", "ra")
-    rb = average_ranks(long.select("pair", "xb"), ["pair"], "xb").withColumnRenamed("rank", "rb")
-    ranked = long.join(ra, ["pair", "xa"]).select("pair", "xb", "ra")
-    ranked = ranked.join(rb, ["pair", "xb"]).select("pair", "ra", "rb")
-    stats = ranked.groupBy("pair").agg(
-        F.regr_sxy("rb", "ra").alias("sxy"),
-        F.regr_sxx("rb", "ra").alias("sxx"),
-        F.regr_syy("rb", "ra").alias("syy"),
-        both_vary("ra", "rb").alias("varies"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    names = F.array(*[F.struct(F.lit(i).alias("pair"), F.lit(a).alias("col_a"), F.lit(b).alias("col_b")) for i, (a, b) in enumerate(pairs)])
-    spark = df.sparkSession
-    labels = spark.range(1).select(F.explode(names).alias("l")).select("l.*")
-    half = labels.join(stats, "pair", "left").select(
-        "col_a",
-        "col_b",
-        _pearson(F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("varies")).alias("corr"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-    )
-    return _mirror(half)
+    rows = cut_lineage(df.select(F.monotonically_increasing_id().alias("_id"), *[F.col(c).cast("double").alias(c) for c in cols]))
+    known = rows.agg(*[F.count_if(F.col(a).isNotNull() & F.col(b).isNotNull()).alias(f"{a}|{b}") for a, b in pairs]).first()
+    ranked: dict[tuple[str, str], str] = {}
+
+    def ranks(col: str, other: str) -> str:
+        """Name of the column with the ranks of ``col`` over the rows where ``other`` is known too."""
+        both = known[f"{col}|{other}" if (col, other) in pairs else f"{other}|{col}"]
+        return ranked.setdefault((col, col if both == known[f"{col}|{col}"] else other), f"_rank{len(ranked)}")
+
+    wanted = [(a, b, ranks(a, b), ranks(b, a)) for a, b in pairs]
+    values = [F.struct(F.lit(name).alias("ranks"), F.when(F.col(other).isNotNull(), F.col(c)).alias("v")) for (c, other), name in ranked.items()]
+    long = rows.select("_id", F.explode(F.array(*values)).alias("_r")).select("_id", "_r.*").where(F.col("v").isNotNull())
+    found = long.join(average_ranks(long.select("ranks", "v"), ["ranks"], "v"), ["ranks", "v"])
+    wide = found.groupBy("_id").agg(*[F.max(F.when(F.col("ranks") == name, F.col("rank"))).alias(name) for name in ranked.values()])
+    return _pair_correlations(wide, wanted)
 
 
 def rank_correlates(corr: DataFrame, target: str) -> DataFrame:

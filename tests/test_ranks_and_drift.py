@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +81,22 @@ def test_density_keeps_its_precision_with_a_long_tail(spark):
     h = v.std(ddof=1) * len(v) ** -0.2
     exact = np.exp(-(((curve["x"].to_numpy()[:, None] - v) / h) ** 2) / 2).sum(axis=1) / np.sqrt(2 * np.pi) / len(v) / h
     assert np.abs(curve["density"] - exact).max() <= 0.01 * exact.max()
+
+
+def test_pairs_share_ranks_of_columns_known_together(spark, monkeypatch):
+    ranked = []
+
+    def counted(values, groups, value):
+        ranked.append(values.count())
+        return ranks.average_ranks(values, groups, value)
+
+    monkeypatch.setattr(explore, "average_ranks", counted)
+    data = [(float(i * 7 % 10), float(i * 3 % 10), float(i // 2) if i < 8 else None) for i in range(10)]
+    got = {(r["col_a"], r["col_b"]): (r["corr"], r["n"]) for r in explore.spearman_matrix(spark.createDataFrame(data, "a double, b double, c double"), ["a", "b", "c"], []).collect()}
+    # Each column over its own rows, and the first two once more over those where the third is known.
+    assert sum(ranked) == 10 + 10 + 8 + 8 + 8
+    frame = pd.DataFrame(data, columns=["a", "b", "c"])
+    for (a, b), (corr, n) in got.items():
+        both = frame[list({a, b})].dropna()
+        x, y = both[a].rank(), both[b].rank()
+        assert n == len(both) and corr == pytest.approx(x.corr(y))
